@@ -8,13 +8,22 @@ DataFrame; jobs that publish tables write below the session's shared work folder
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caseflow.config import DEFAULT_INTEGRATION, IntegrationConfig
+from caseflow.config import DEFAULT_INTEGRATION, DEFAULT_MART, IntegrationConfig
+from caseflow.operators.keys import row_counts
+from caseflow.operators.publish import Published, publish, stage
+from caseflow.operators.quality import split
 from caseflow.plans import integration as I
-from caseflow.sources.tables import load_master, load_source, read_table
+from caseflow.plans import mart as M
+from caseflow.plans import reports as R
+from caseflow.plans import star as S
+from caseflow.sources.schemas import MASTER_TABLES
+from caseflow.sources.tables import Tables, load_master, load_source, read_table, snapshot
 from caseflow.sources.workspace import new_run_dir
 
 
@@ -111,3 +120,245 @@ def integrate_statements(spark: SparkSession, root: str) -> DataFrame:
 def integrate_work_allocations(spark: SparkSession, root: str) -> DataFrame:
     deltas, _ = _deltas(spark, root)
     return deltas["pl_work_allocation"]
+
+
+def integration_skipped_crimes(spark: SparkSession, root: str) -> DataFrame:
+    register, location, crimes = _t(spark, root, "src_crime_register", "src_location", "pl_reported_crime")
+    return R.skipped_crimes(register, location, crimes)
+
+
+def integration_run(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the source into the master; report each master table's size before and after."""
+    out = new_run_dir(spark, "integration_run")
+    _, report = I.integrate(spark, load_source(spark, root), load_master(spark, root), f"{out}/master")
+    return report
+
+
+def _integrated(spark: SparkSession, root: str, job: str):
+    out = new_run_dir(spark, job)
+    merged, report = I.integrate(spark, load_source(spark, root), load_master(spark, root), f"{out}/master")
+    return out, merged, report
+
+
+def integration_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Rows a second run adds when it reads only the first run's written master tables."""
+    out, _, _ = _integrated(spark, root, "integration_rerun")
+    second_master = load_master(spark, f"{out}/master")
+    _, report = I.integrate(spark, load_source(spark, root), second_master, f"{out}/second")
+    return report.select("table_name", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"))
+
+
+# ------------------------------------------------------------------------- mart
+
+
+def _master(spark: SparkSession, root: str, *names: str) -> Tables:
+    return load_master(spark, root, names)
+
+
+def validate_stations(spark: SparkSession, root: str) -> DataFrame:
+    return M.validate_stations(M.stage_stations(read_table(spark, root, "pl_station")))
+
+
+def validate_statuses(spark: SparkSession, root: str) -> DataFrame:
+    return M.validate_statuses(M.stage_statuses(read_table(spark, root, "pl_reported_crime")))
+
+
+def validate_statuses_keep_unknown(spark: SparkSession, root: str) -> DataFrame:
+    cfg = replace(DEFAULT_MART, keep_unknown=True)
+    return M.validate_statuses(M.stage_statuses(read_table(spark, root, "pl_reported_crime")), cfg)
+
+
+def validate_crime_types(spark: SparkSession, root: str) -> DataFrame:
+    return M.validate_crime_types(M.stage_crime_types(read_table(spark, root, "pl_crime_type")))
+
+
+def mart_dim_station(spark: SparkSession, root: str) -> DataFrame:
+    good, _ = split(M.stage_stations(read_table(spark, root, "pl_station")), M.STATION_RULE)
+    return M.mart_dim_station(M.transform_stations(good))
+
+
+def mart_dim_status(spark: SparkSession, root: str) -> DataFrame:
+    good, _ = split(M.stage_statuses(read_table(spark, root, "pl_reported_crime")), M.status_rule())
+    return M.mart_dim_status(M.transform_statuses(good))
+
+
+def mart_dim_crime_type(spark: SparkSession, root: str) -> DataFrame:
+    good, _ = split(M.stage_crime_types(read_table(spark, root, "pl_crime_type")), M.CRIME_TYPE_RULE)
+    return M.mart_dim_crime_type(M.transform_crime_types(good))
+
+
+def mart_dim_time(spark: SparkSession, root: str) -> DataFrame:
+    return M.mart_dim_time(read_table(spark, root, "pl_reported_crime"))
+
+
+def mart_fact_round_robin(spark: SparkSession, root: str) -> DataFrame:
+    tables = M.build_mart(_master(spark, root, "pl_station", "pl_reported_crime", "pl_crime_type"))
+    return tables["fact_crime"]
+
+
+def mart_review_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected mart rows, written as a review table of their own and read back."""
+    pl_station, pl_crime, pl_type = _t(spark, root, "pl_station", "pl_reported_crime", "pl_crime_type")
+    path = f"{new_run_dir(spark, 'mart_review_rows')}/review_rows.parquet"
+    return snapshot(M.review_rows(pl_station, pl_crime, pl_type), path)
+
+
+def _publish_mart(tables: Tables, root: str) -> Published:
+    return publish(tables, root, lambda t: M.mart_constraint_violations(t).agg(F.sum("violations")).first()[0])
+
+
+def mart_run(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and publish the 17 mart tables; report each table's row count."""
+    tables = M.build_mart(_master(spark, root, "pl_station", "pl_reported_crime", "pl_crime_type"))
+    result = _publish_mart(tables, new_run_dir(spark, "mart_run"))
+    return row_counts({n: result.tables[n] for n in M.MART_TABLES})
+
+
+# ------------------------------------------------------------------------- star
+
+
+def _star_master(spark: SparkSession, root: str) -> Tables:
+    return _master(spark, root, "pl_reported_crime", "pl_station", "pl_area", "pl_crime_type")
+
+
+def star_dim_time(spark: SparkSession, root: str) -> DataFrame:
+    return S.star_dim_time(read_table(spark, root, "pl_reported_crime"))
+
+
+def star_dim_station(spark: SparkSession, root: str) -> DataFrame:
+    return S.star_dim_station(*_t(spark, root, "pl_station", "pl_area"))
+
+
+def star_dim_status(spark: SparkSession, root: str) -> DataFrame:
+    return S.star_dim_status(read_table(spark, root, "pl_reported_crime"))
+
+
+def star_dim_crime_type(spark: SparkSession, root: str) -> DataFrame:
+    return S.star_dim_crime_type(S.star_crime_types(read_table(spark, root, "pl_crime_type")))
+
+
+def star_fact_crime(spark: SparkSession, root: str) -> DataFrame:
+    return S.build_star(_star_master(spark, root)).tables["fact_crime"]
+
+
+def star_fact_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return S.build_star(_star_master(spark, root)).rejects
+
+
+def _publish_star(star: S.Star, root: str) -> Published:
+    snapshot(star.rejects, f"{root}/review/fact_rejects-{uuid.uuid4().hex[:8]}.parquet")
+    return publish(star.tables, root, lambda t: S.star_constraint_violations(t).agg(F.sum("violations")).first()[0])
+
+
+def star_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build, check and publish the five star tables together."""
+    result = _publish_star(S.build_star(_star_master(spark, root)), new_run_dir(spark, "star_build"))
+    counts = row_counts({n: result.tables[n] for n in S.STAR_TABLES})
+    return counts.withColumn("published", F.lit(result.published))
+
+
+def _published_star(spark: SparkSession, root: str) -> Tables:
+    """Star tables built from the given master and staged once, for the reports."""
+    star = S.build_star(_star_master(spark, root))
+    _, staged = stage(star.tables, new_run_dir(spark, "star"))
+    return staged
+
+
+def star_case_report(spark: SparkSession, root: str) -> DataFrame:
+    return S.case_report(_published_star(spark, root))
+
+
+def case_rollup_by_time(spark: SparkSession, root: str) -> DataFrame:
+    return S.case_rollup_by_time(_published_star(spark, root))
+
+
+def warehouse_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of every declared mart and star constraint, on the tables as built."""
+    master = _star_master(spark, root)
+    _, mart = stage(M.build_mart(master), new_run_dir(spark, "audit_mart"))
+    _, star = stage(S.build_star(master).tables, new_run_dir(spark, "audit_star"))
+    return M.mart_constraint_violations(mart).unionByName(S.star_constraint_violations(star))
+
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Integrate, then rebuild and publish the mart and the star from the merged master."""
+    out, merged, _ = _integrated(spark, root, "nightly_refresh")
+    master_counts = row_counts({t: merged[t] for t in MASTER_TABLES}).withColumn("written", F.lit(True))
+    mart = _publish_mart(M.build_mart(merged), f"{out}/mart")
+    mart_counts = row_counts({f"mart.{n}": mart.tables[n] for n in M.MART_TABLES}).withColumn(
+        "written", F.lit(mart.published)
+    )
+    star = _publish_star(S.build_star(merged), f"{out}/star")
+    star_counts = row_counts({f"star.{n}": star.tables[n] for n in S.STAR_TABLES}).withColumn(
+        "written", F.lit(star.published)
+    )
+    return master_counts.unionByName(mart_counts).unionByName(star_counts)
+
+
+# ---------------------------------------------------------------------- reports
+
+
+def source_intake(spark: SparkSession, root: str) -> DataFrame:
+    return R.source_intake(load_source(spark, root))
+
+
+def master_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    _, merged, _ = _integrated(spark, root, "master_key_violations")
+    return R.master_key_violations(merged)
+
+
+def master_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    _, merged, _ = _integrated(spark, root, "master_orphan_keys")
+    return R.master_orphan_keys(merged)
+
+
+def shared_station_names(spark: SparkSession, root: str) -> DataFrame:
+    return R.shared_station_names(read_table(spark, root, "pl_station"))
+
+
+def region_area_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return R.region_area_conflicts(*_t(spark, root, "src_region", "pl_area"))
+
+
+def offset_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return R.offset_id_collisions(*_t(spark, root, "src_officer", "src_crime_reporter", "pl_police_employee", "pl_witness"))
+
+
+def officer_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
+    return R.officer_duplicate_names(read_table(spark, root, "src_officer"))
+
+
+def crime_type_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return R.crime_type_lookup(*_t(spark, root, "src_offence", "pl_crime_type"))
+
+
+def station_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return R.station_lookup(*_t(spark, root, "src_location", "pl_station"))
+
+
+def title_case_places(spark: SparkSession, root: str) -> DataFrame:
+    return R.title_case_places(read_table(spark, root, "src_location"))
+
+
+def number_crimes(spark: SparkSession, root: str) -> DataFrame:
+    return R.number_crimes(read_table(spark, root, "src_crime_register"))
+
+
+def first_offence_per_crime(spark: SparkSession, root: str) -> DataFrame:
+    return R.first_offence_per_crime(read_table(spark, root, "src_offence"))
+
+
+def offence_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    return R.offence_type_variants(read_table(spark, root, "src_offence"))
+
+
+def approx_distinct_reporters_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_distinct_reporters_by_location(read_table(spark, root, "src_crime_register"))
+
+
+def days_to_close_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return R.days_to_close_quantiles(read_table(spark, root, "pl_reported_crime"))
+
+
+def extend_dim_time(spark: SparkSession, root: str) -> DataFrame:
+    return R.extend_dim_time(read_table(spark, root, "pl_reported_crime"), integrate_crimes(spark, root))
