@@ -9,6 +9,8 @@ later steps start from stored rows and an input is never overwritten.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,38 +150,54 @@ def station_map(src_location: DataFrame, stations: DataFrame, cfg: IntegrationCo
     )
 
 
-def integrate_crimes(
-    src_crime_register: DataFrame,
+@dataclass
+class CrimeLookups:
+    """Static inputs of the crime step, resolved once per run.
+
+    ``existing`` holds the master's match keys (report times or crime ids),
+    ``locations`` one row per source location row with its station, and
+    ``offences`` one row per source offence row with its crime type.
+    """
+
+    existing: DataFrame
+    locations: DataFrame
+    offences: DataFrame
+
+    def map(self, fn) -> "CrimeLookups":
+        return CrimeLookups(fn("existing", self.existing), fn("locations", self.locations), fn("offences", self.offences))
+
+
+def crime_lookups(
     src_location: DataFrame,
     src_offence: DataFrame,
     crime_types: DataFrame,
     stations: DataFrame,
     pl_reported_crime: DataFrame,
     cfg: IntegrationConfig = DEFAULT_INTEGRATION,
-) -> DataFrame:
-    """Source crimes new to the master, re-keyed, with status, type and station.
-
-    ``crime_types`` and ``stations`` are the master tables after the crime-type and
-    station steps.  Each crime is paired with every location row of its location id
-    (none: dropped) and every offence row (none: one row with no offence).  By
-    default a crime is skipped when its report time is already in the master
-    (``crime_match="id"`` matches on the re-keyed id instead).  Works unchanged on a
-    streaming crime register, since every other input is a static table.
-    """
-    if cfg.crime_match == "id":
-        fresh = new_rows(
-            src_crime_register,
-            pl_reported_crime,
-            [(offset_key("crime_id", cfg.crime_offset), F.col("reported_crime_id"))],
-        )
-    else:
-        fresh = new_rows(src_crime_register, pl_reported_crime, [(F.col("reported_date"), F.col("date_reported"))])
+) -> CrimeLookups:
+    """Resolve stations per location row and crime types per offence row."""
+    key = "reported_crime_id" if cfg.crime_match == "id" else "date_reported"
+    existing = pl_reported_crime.select(F.col(key).alias("_existing")).where(F.col("_existing").isNotNull()).distinct()
     locations = station_map(src_location, stations, cfg).select("location_id", "fk2_station_id")
     offences = crime_type_map(src_offence, crime_types, cfg).select(
         F.col("crime_id").alias("_o_crime_id"), "fk1_crime_type_id"
     )
-    paired = fresh.join(locations, "location_id", "inner").join(
-        offences, F.col("crime_id") == F.col("_o_crime_id"), "left"
+    return CrimeLookups(existing, locations, offences)
+
+
+def crimes_from(src_crime_register: DataFrame, lookups: CrimeLookups, cfg: IntegrationConfig = DEFAULT_INTEGRATION) -> DataFrame:
+    """The crime step's rows for a batch (or a stream) of source crimes.
+
+    Each crime is paired with every location row of its location id (none:
+    dropped) and every offence row (none: one row with no offence), after the
+    existence check against the master.
+    """
+    probe = (
+        offset_key("crime_id", cfg.crime_offset) if cfg.crime_match == "id" else F.col("reported_date")
+    )
+    fresh = src_crime_register.join(lookups.existing, probe == lookups.existing["_existing"], "left_anti")
+    paired = fresh.join(lookups.locations, "location_id", "inner").join(
+        lookups.offences, F.col("crime_id") == F.col("_o_crime_id"), "left"
     )
     closed = match_key("crime_status") == "CLOSED"
     out = paired.select(
@@ -195,6 +213,27 @@ def integrate_crimes(
     return out
 
 
+def integrate_crimes(
+    src_crime_register: DataFrame,
+    src_location: DataFrame,
+    src_offence: DataFrame,
+    crime_types: DataFrame,
+    stations: DataFrame,
+    pl_reported_crime: DataFrame,
+    cfg: IntegrationConfig = DEFAULT_INTEGRATION,
+) -> DataFrame:
+    """Source crimes new to the master, re-keyed, with status, type and station.
+
+    ``crime_types`` and ``stations`` are the master tables after the crime-type and
+    station steps.  By default a crime is skipped when its report time is already
+    in the master (``crime_match="id"`` matches on the re-keyed id instead); a NULL
+    report time never matches.  The status is CLOSED when the trimmed, upper-cased
+    source status is, else OPEN, and the close time is kept only for CLOSED.
+    """
+    lookups = crime_lookups(src_location, src_offence, crime_types, stations, pl_reported_crime, cfg)
+    return crimes_from(src_crime_register, lookups, cfg)
+
+
 def one_row_per_crime(crimes: DataFrame) -> DataFrame:
     """Keep one row per crime id (lowest type, then date, station, status; NULLs last).
 

@@ -62,8 +62,15 @@ def stage_crime_types(pl_crime_type: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- validate
 
-STATION_RULE = required("station_id", "station_name")
-CRIME_TYPE_RULE = required("crime_type_id", "crime_type_desc")
+def station_rule():
+    """Station id and name both present."""
+    return required("station_id", "station_name")
+
+
+def crime_type_rule():
+    """Crime type id and description both present."""
+    return required("crime_type_id", "crime_type_desc")
+
 
 
 def status_rule(cfg: MartConfig = DEFAULT_MART):
@@ -73,7 +80,7 @@ def status_rule(cfg: MartConfig = DEFAULT_MART):
 
 def validate_stations(stg: DataFrame) -> DataFrame:
     """Every staged station once, with verdict 'good' or 'bad'."""
-    return with_verdict(stg, STATION_RULE)
+    return with_verdict(stg, station_rule())
 
 
 def validate_statuses(stg: DataFrame, cfg: MartConfig = DEFAULT_MART) -> DataFrame:
@@ -82,7 +89,7 @@ def validate_statuses(stg: DataFrame, cfg: MartConfig = DEFAULT_MART) -> DataFra
 
 
 def validate_crime_types(stg: DataFrame) -> DataFrame:
-    return with_verdict(stg, CRIME_TYPE_RULE)
+    return with_verdict(stg, crime_type_rule())
 
 
 # --------------------------------------------------------------- transform
@@ -171,9 +178,9 @@ def build_mart(master: Tables, cfg: MartConfig = DEFAULT_MART) -> Tables:
     stg_station = stage_stations(master["pl_station"])
     stg_status = stage_statuses(master["pl_reported_crime"])
     stg_crimetype = stage_crime_types(master["pl_crime_type"])
-    gd_station, bd_station = split(stg_station, STATION_RULE)
+    gd_station, bd_station = split(stg_station, station_rule())
     gd_status, bd_status = split(stg_status, status_rule(cfg), keep_unknown=cfg.keep_unknown)
-    gd_crimetype, bd_crimetype = split(stg_crimetype, CRIME_TYPE_RULE)
+    gd_crimetype, bd_crimetype = split(stg_crimetype, crime_type_rule())
     tr_station = transform_stations(gd_station)
     tr_status = transform_statuses(gd_status)
     tr_crimetype = transform_crime_types(gd_crimetype)
@@ -223,9 +230,9 @@ def mart_constraint_violations(tables: Tables, cfg: MartConfig = DEFAULT_MART) -
 
 def review_rows(pl_station: DataFrame, pl_reported_crime: DataFrame, pl_crime_type: DataFrame, cfg: MartConfig = DEFAULT_MART) -> DataFrame:
     """All rows the mart validation rejects, from the three entities, in one table."""
-    _, bad_station = split(stage_stations(pl_station), STATION_RULE)
+    _, bad_station = split(stage_stations(pl_station), station_rule())
     _, bad_status = split(stage_statuses(pl_reported_crime), status_rule(cfg), keep_unknown=cfg.keep_unknown)
-    _, bad_type = split(stage_crime_types(pl_crime_type), CRIME_TYPE_RULE)
+    _, bad_type = split(stage_crime_types(pl_crime_type), crime_type_rule())
     return (
         bad_station.select(F.lit("station").alias("entity"), F.col("station_id").alias("record_id"),
                            F.col("station_name").alias("record_text"))

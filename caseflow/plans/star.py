@@ -20,8 +20,8 @@ from caseflow.operators.keys import first_per_key, number_rows
 from caseflow.operators.matching import lookup_table
 from caseflow.operators.quality import key_violations, length_violations
 from caseflow.plans.mart import (
-    CRIME_TYPE_RULE,
-    STATION_RULE,
+    crime_type_rule,
+    station_rule,
     report_times,
     stage_crime_types,
     stage_stations,
@@ -63,7 +63,7 @@ def star_dim_time(pl_reported_crime: DataFrame) -> DataFrame:
 
 def star_dim_station(pl_station: DataFrame, pl_area: DataFrame) -> DataFrame:
     """Good stations keyed in (id, name) order; region is the lowest area name of the area id."""
-    good = stage_stations(pl_station).where(STATION_RULE)
+    good = stage_stations(pl_station).where(station_rule())
     regions = lookup_table(pl_area, F.col("area_id"), "area_name", "_area")
     with_region = good.join(regions, good["fk1_area_id"] == regions["_area"], "left")
     numbered = number_rows(with_region, ["station_id", "station_name"], "station_key")
@@ -80,7 +80,7 @@ def star_dim_status(pl_reported_crime: DataFrame, cfg: MartConfig = DEFAULT_MART
 
 def star_crime_types(pl_crime_type: DataFrame) -> DataFrame:
     """Good crime types keyed in (id, description) order, with the id kept for the fact load."""
-    good = stage_crime_types(pl_crime_type).where(CRIME_TYPE_RULE)
+    good = stage_crime_types(pl_crime_type).where(crime_type_rule())
     return number_rows(good, ["crime_type_id", "crime_type_desc"], "crime_type_key").select(
         "crime_type_key", "crime_type_id", clean("crime_type_desc").alias("crime_type_name")
     )

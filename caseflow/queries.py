@@ -21,10 +21,13 @@ from caseflow.operators.quality import split
 from caseflow.plans import integration as I
 from caseflow.plans import mart as M
 from caseflow.plans import reports as R
+from caseflow.plans import classifier as K
+from caseflow.plans import resolution as E
 from caseflow.plans import star as S
 from caseflow.sources.schemas import MASTER_TABLES
 from caseflow.sources.tables import Tables, load_master, load_source, read_table, snapshot
 from caseflow.sources.workspace import new_run_dir
+from caseflow.streaming import crimes as C
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -173,7 +176,7 @@ def validate_crime_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_dim_station(spark: SparkSession, root: str) -> DataFrame:
-    good, _ = split(M.stage_stations(read_table(spark, root, "pl_station")), M.STATION_RULE)
+    good, _ = split(M.stage_stations(read_table(spark, root, "pl_station")), M.station_rule())
     return M.mart_dim_station(M.transform_stations(good))
 
 
@@ -183,7 +186,7 @@ def mart_dim_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_dim_crime_type(spark: SparkSession, root: str) -> DataFrame:
-    good, _ = split(M.stage_crime_types(read_table(spark, root, "pl_crime_type")), M.CRIME_TYPE_RULE)
+    good, _ = split(M.stage_crime_types(read_table(spark, root, "pl_crime_type")), M.crime_type_rule())
     return M.mart_dim_crime_type(M.transform_crime_types(good))
 
 
@@ -362,3 +365,35 @@ def days_to_close_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def extend_dim_time(spark: SparkSession, root: str) -> DataFrame:
     return R.extend_dim_time(read_table(spark, root, "pl_reported_crime"), integrate_crimes(spark, root))
+
+
+# -------------------------------------------------------------------- streaming
+
+
+def crime_register_stream_integration(spark: SparkSession, root: str) -> DataFrame:
+    """The crime step over the crime register read as a stream, appended to a sink."""
+    cfg = DEFAULT_INTEGRATION
+    src = load_source(spark, root, ("src_location", "src_offence"))
+    master = load_master(spark, root, ("pl_crime_type", "pl_station", "pl_reported_crime"))
+    types = I.merge_new(master["pl_crime_type"], I.integrate_crime_types(src["src_offence"], master["pl_crime_type"], cfg))
+    stations = I.merge_new(master["pl_station"], I.integrate_stations(src["src_location"], master["pl_station"], cfg))
+    lookups = I.crime_lookups(src["src_location"], src["src_offence"], types, stations, master["pl_reported_crime"], cfg)
+    run = new_run_dir(spark, "crime_register_stream")
+    register = C.read_register_stream(spark, root, "src_crime_register.parquet")
+    return C.stream_integrate_crimes(
+        register, lookups, f"{run}/pl_reported_crime_new", f"{run}/checkpoint", cfg, static_path=f"{run}/lookups"
+    )
+
+
+def daily_status_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "daily_status_counts")
+    register = C.read_register_stream(spark, root, "src_crime_register.parquet")
+    return C.stream_daily_status_counts(register, f"{run}/counts", f"{run}/checkpoint")
+
+
+def reporter_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return E.reporter_entity_resolution(read_table(spark, root, "src_crime_reporter"))
+
+
+def offence_type_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return K.classify_offences(*_t(spark, root, "src_offence", "pl_crime_type"))
