@@ -99,15 +99,16 @@ def first_per_key(
 
     Expressed as a ``min`` over a struct, so the work is combined map-side and a
     key held by a third of all rows never lands whole in one task.  Rows that tie
-    on ``order_by`` are broken by the remaining columns, so the choice is
-    deterministic.
+    on ``order_by`` are broken by the remaining columns in their given order
+    (ascending, NULLs last), so the choice is deterministic.
     """
     columns = list(columns or [c for c in df.columns if c not in keys])
     rest = [c for c in columns if c not in order_by]
     ranked = []
     for c in order_by:
         ranked += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(f"_v_{c}")]
-    ranked += [F.col(c).alias(f"_r_{c}") for c in rest]
+    for c in rest:
+        ranked += [F.col(c).isNull().alias(f"_rn_{c}"), F.col(c).alias(f"_r_{c}")]
     best = df.groupBy(*keys).agg(F.min(F.struct(*ranked)).alias("_best"))
     out = [F.col(k) for k in keys]
     for c in columns:

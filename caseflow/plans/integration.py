@@ -235,7 +235,7 @@ def integrate_crimes(
 
 
 def one_row_per_crime(crimes: DataFrame) -> DataFrame:
-    """Keep one row per crime id (lowest type, then date, station, status; NULLs last).
+    """Keep one row per crime id (lowest type, then date, station, status, close time; NULLs last).
 
     Rows with a NULL id are all kept.
     """
