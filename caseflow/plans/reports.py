@@ -233,11 +233,22 @@ def offence_type_variants(src_offence: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_reporters_by_location(src_crime_register: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact crimes and HyperLogLog++ distinct reporters per location (relative error ``rsd``)."""
+def approx_distinct_reporters_by_location(src_crime_register: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Exact crimes and an HLL sketch estimate of distinct reporters per location.
+
+    The DataSketches HLL sketch keeps a list of hashed coupons while a group is
+    small, so small groups are counted practically exactly, and switches to at
+    most ``2 ** lg_config_k`` registers for large ones (relative standard error
+    about ``1.04 / sqrt(2 ** lg_config_k)``, 0.4 % at the default).  Sketches merge
+    map-side, so a location holding a third of the rows is summarised in parallel.
+    Spark's ``approx_count_distinct`` has no sparse mode and can be off by one on a
+    group of ten, which is why it is not used here.
+    """
     return src_crime_register.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("crimes"),
-        F.approx_count_distinct("reporter_id", rsd).cast("double").alias("reporters_est"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("reporter_id", lg_config_k)), F.lit(0))
+        .cast("double")
+        .alias("reporters_est"),
     )
 
 

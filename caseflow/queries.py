@@ -381,7 +381,7 @@ def crime_register_stream_integration(spark: SparkSession, root: str) -> DataFra
     run = new_run_dir(spark, "crime_register_stream")
     register = C.read_register_stream(spark, root, "src_crime_register.parquet")
     return C.stream_integrate_crimes(
-        register, lookups, f"{run}/pl_reported_crime_new", f"{run}/checkpoint", cfg, static_path=f"{run}/lookups"
+        register, lookups, f"{run}/pl_reported_crime_new", f"{run}/checkpoint", f"{run}/lookups", cfg
     )
 
 

@@ -39,20 +39,22 @@ def stream_integrate_crimes(
     lookups: CrimeLookups,
     out_path: str,
     checkpoint_path: str,
+    static_path: str,
     cfg: IntegrationConfig = DEFAULT_INTEGRATION,
-    static_path: str | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Append the crime step's rows for every micro-batch to ``out_path``.
 
     Every batch is checked against the master as it stood before the stream
-    started: ``lookups`` are static.  With ``static_path`` they are stored once
-    there, so micro-batches join stored tables instead of re-running the lookups.
+    started: ``lookups`` are static.  They are stored once below ``static_path``,
+    so micro-batches join stored tables instead of re-running the lookups (and the
+    stream's plan holds no batch-only operators such as the key numbering).  A
+    restart may store them again at a new ``static_path``; the sink and the
+    checkpoint carry the progress.
     Returns the committed rows of the sink once the available input is processed
     (``available_now``); otherwise the query keeps running and the sink grows.
     """
-    if static_path:
-        lookups = lookups.map(lambda name, df: snapshot(df, f"{static_path}/{name}.parquet"))
+    lookups = lookups.map(lambda name, df: snapshot(df, f"{static_path}/{name}.parquet"))
     rows = crimes_from(register, lookups, cfg)
     writer = (
         rows.writeStream.format("parquet")
