@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caseflow.config import DEFAULT_INTEGRATION, IntegrationConfig
 from caseflow.functions.codes import add_days, band, offset_key
 from caseflow.functions.text import clean, full_name, full_name_single_space, match_key, tidy, title_case
-from caseflow.operators.keys import first_per_key, number_rows
+from caseflow.operators.keys import first_per_key, number_rows, row_counts
 from caseflow.operators.matching import lookup_table, merge_new, new_rows, not_in, with_parent
 from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
 from caseflow.sources.tables import Tables
@@ -373,6 +373,11 @@ def step_deltas(
     return deltas, cur
 
 
+def _counts(tables: Tables) -> dict[str, int]:
+    """Row counts of the master tables, computed in one job."""
+    return {r["table_name"]: r["row_count"] for r in row_counts({t: tables[t] for t in MASTER_TABLES}).collect()}
+
+
 def integrate(
     spark: SparkSession,
     source: Tables,
@@ -386,7 +391,7 @@ def integrate(
     before later steps use it, so every delta is computed exactly once.  Returns the
     merged tables and a report with each table's row count before and after.
     """
-    before = {t: master[t].count() for t in MASTER_TABLES}
+    before = _counts(master)
 
     def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_root}/{name}.parquet"
@@ -394,7 +399,7 @@ def integrate(
         return spark.read.parquet(path)
 
     _, merged = step_deltas(source, master, cfg, store)
-    after = {t: merged[t].count() for t in MASTER_TABLES}
+    after = _counts(merged)
     report = spark.createDataFrame(
         [(t, before[t], after[t]) for t in MASTER_TABLES],
         "table_name string, rows_before bigint, rows_after bigint",
