@@ -118,3 +118,11 @@ FROM src_crime_register_c c
 WHERE NOT EXISTS (SELECT 1 FROM src_location_c l WHERE l.location_id = c.location_id)
    OR EXISTS (SELECT 1 FROM pl_reported_crime_c p WHERE p.date_reported = c.reported_date)
 """
+
+DAILY_STATUS_COUNTS_STREAM_SQL = f"""
+WITH {CLEAN_INPUTS}
+SELECT CAST(reported_date AS DATE) AS report_day,
+       CASE WHEN {key('crime_status')} = 'CLOSED' THEN 'CLOSED' ELSE 'OPEN' END AS status,
+       CAST(count(*) AS BIGINT) AS crimes
+FROM src_crime_register_c GROUP BY ALL
+"""

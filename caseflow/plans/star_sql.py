@@ -77,3 +77,21 @@ SELECT t.year, t.quarter, t.month,
 FROM fact_crime f JOIN dim_time t ON t.time_key = f.time_key
 GROUP BY ROLLUP (t.year, t.quarter, t.month)
 """
+
+STAR_BUILD_SQL = f"""
+WITH {STAR_DIMS},
+too_long AS (
+  SELECT count(*) AS n FROM (
+    SELECT station_name AS v FROM dim_station WHERE length(station_name) > 20
+    UNION ALL SELECT region FROM dim_station WHERE length(region) > 20
+    UNION ALL SELECT status_name FROM dim_status WHERE length(status_name) > 20
+    UNION ALL SELECT crime_type_name FROM keyed_types WHERE length(crime_type_name) > 20))
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, (SELECT n = 0 FROM too_long) AS published
+FROM (VALUES
+  ('dim_time', (SELECT count(*) FROM dim_time)),
+  ('dim_station', (SELECT count(*) FROM dim_station)),
+  ('dim_status', (SELECT count(*) FROM dim_status)),
+  ('dim_crimetype', (SELECT count(*) FROM keyed_types)),
+  ('fact_crime', (SELECT count(*) FROM fact_crime))
+) AS t(table_name, row_count)
+"""

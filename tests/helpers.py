@@ -1,5 +1,6 @@
 """Comparison of job output with reference SQL evaluated by DuckDB."""
 
+import datetime as dt
 import glob
 import os
 
@@ -19,6 +20,8 @@ def normalised(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         if str(df[c].dtype).startswith("datetime"):
             df[c] = df[c].astype("datetime64[us]")
+        elif df[c].dtype == object and any(isinstance(v, dt.date) for v in df[c].dropna().head(5)):
+            df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
     return df.sort_values(list(df.columns), na_position="last").reset_index(drop=True)
 
 
