@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.config import DEFAULT_MART, MartConfig
 from caseflow.functions.codes import cycle, date_parts
@@ -36,6 +37,14 @@ MART_TABLES = (
     "fact_crime",
 )
 
+MART_DIM_STATION_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.LongType(), True),
+        T.StructField("station_name", T.StringType(), True),
+        T.StructField("fk_area_id", T.LongType(), True),
+    ]
+)
+
 MART_KEYS = {
     "dim_station": ["station_id"],
     "dim_status": ["status_id"],

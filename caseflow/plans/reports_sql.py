@@ -126,3 +126,5 @@ SELECT CAST(reported_date AS DATE) AS report_day,
        CAST(count(*) AS BIGINT) AS crimes
 FROM src_crime_register_c GROUP BY ALL
 """
+
+TABLE_SCAN_SQL = f"WITH {CLEAN_INPUTS} SELECT * FROM src_crime_register_c"

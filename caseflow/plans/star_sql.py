@@ -95,3 +95,12 @@ FROM (VALUES
   ('fact_crime', (SELECT count(*) FROM fact_crime))
 ) AS t(table_name, row_count)
 """
+
+CHECK_MAX_LENGTH_SQL = f"""
+WITH {STAR_DIMS}
+SELECT 'dim_station' AS table_name, 'station_name' AS column_name, station_name AS value FROM dim_station
+WHERE length(station_name) > 20
+UNION ALL SELECT 'dim_station', 'region', region FROM dim_station WHERE length(region) > 20
+UNION ALL SELECT 'dim_status', 'status_name', status_name FROM dim_status WHERE length(status_name) > 20
+UNION ALL SELECT 'dim_crimetype', 'crime_type_name', crime_type_name FROM keyed_types WHERE length(crime_type_name) > 20
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caseflow.config import DEFAULT_INTEGRATION, DEFAULT_MART, IntegrationConfig
 from caseflow.operators.keys import row_counts
 from caseflow.operators.publish import Published, publish, stage
-from caseflow.operators.quality import split
+from caseflow.operators.quality import key_violations, length_violations, null_violations, orphans, split
 from caseflow.plans import integration as I
 from caseflow.plans import mart as M
 from caseflow.plans import reports as R
@@ -25,7 +25,8 @@ from caseflow.plans import classifier as K
 from caseflow.plans import resolution as E
 from caseflow.plans import star as S
 from caseflow.sources.schemas import MASTER_TABLES
-from caseflow.sources.tables import Tables, load_master, load_source, read_table, snapshot
+from caseflow.sources.tables import Tables, conform, load_master, load_source, read_table, snapshot
+from caseflow.sources.tables import append_rows as append_to
 from caseflow.sources.workspace import new_run_dir
 from caseflow.streaming import crimes as C
 
@@ -397,3 +398,112 @@ def reporter_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def offence_type_classifier(spark: SparkSession, root: str) -> DataFrame:
     return K.classify_offences(*_t(spark, root, "src_offence", "pl_crime_type"))
+
+
+# ------------------------------------------------------------ pipeline stages
+
+
+def stage_stations(spark: SparkSession, root: str) -> DataFrame:
+    return M.stage_stations(read_table(spark, root, "pl_station"))
+
+
+def stage_statuses(spark: SparkSession, root: str) -> DataFrame:
+    return M.stage_statuses(read_table(spark, root, "pl_reported_crime"))
+
+
+def stage_crime_types(spark: SparkSession, root: str) -> DataFrame:
+    return M.stage_crime_types(read_table(spark, root, "pl_crime_type"))
+
+
+def transform_stations(spark: SparkSession, root: str) -> DataFrame:
+    good, _ = split(M.stage_stations(read_table(spark, root, "pl_station")), M.station_rule())
+    return M.transform_stations(good)
+
+
+def transform_statuses(spark: SparkSession, root: str) -> DataFrame:
+    good, _ = split(M.stage_statuses(read_table(spark, root, "pl_reported_crime")), M.status_rule())
+    return M.transform_statuses(good)
+
+
+def transform_crime_types(spark: SparkSession, root: str) -> DataFrame:
+    good, _ = split(M.stage_crime_types(read_table(spark, root, "pl_crime_type")), M.crime_type_rule())
+    return M.transform_crime_types(good)
+
+
+def _built_star(spark: SparkSession, root: str, job: str) -> Tables:
+    _, staged = stage(S.build_star(_star_master(spark, root)).tables, new_run_dir(spark, job))
+    return staged
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Star key values that are NULL or shared, per table, on the star as built."""
+    star = _built_star(spark, root, "check_primary_key")
+    parts = [
+        key_violations(star[t], [k]).select(F.lit(t).alias("table_name"), F.col(k).alias("key_value"), "row_count")
+        for t, k in S.STAR_KEYS.items()
+    ]
+    return _union(parts)
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the star fact's mandatory columns."""
+    star = _built_star(spark, root, "check_not_null")
+    return null_violations(star["fact_crime"], ["crime_id", *S.STAR_FOREIGN_KEYS])
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Fact key values with no dimension row, per foreign key."""
+    star = _built_star(spark, root, "check_foreign_key")
+    parts = [
+        orphans(star["fact_crime"], c, star[dim], key).select(F.lit(c).alias("column_name"), "value", "row_count")
+        for c, (dim, key) in S.STAR_FOREIGN_KEYS.items()
+    ]
+    return _union(parts)
+
+
+def check_max_length(spark: SparkSession, root: str) -> DataFrame:
+    """Star texts longer than their declared length, with the table and column."""
+    star = _built_star(spark, root, "check_max_length")
+    parts = [
+        length_violations(star[t], limits).select(F.lit(t).alias("table_name"), "column_name", "value")
+        for t, limits in DEFAULT_MART.star_lengths.items()
+    ]
+    return _union(parts)
+
+
+def count_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each mart dimension, computed in one job."""
+    tables = M.build_mart(_master(spark, root, "pl_station", "pl_reported_crime", "pl_crime_type"))
+    return row_counts({n: tables[n] for n in ("dim_time", "dim_station", "dim_crimetype")})
+
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The crime register read against its declared schema (empty text as NULL)."""
+    return read_table(spark, root, "src_crime_register")
+
+
+def snapshot_table(spark: SparkSession, root: str) -> DataFrame:
+    """The staged statuses stored as a table of their own and read back."""
+    staged = M.stage_statuses(read_table(spark, root, "pl_reported_crime"))
+    return snapshot(staged, f"{new_run_dir(spark, 'snapshot_table')}/stg_status.parquet")
+
+
+def append_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The master crime table copied to a new location, then the crime step's rows appended."""
+    path = f"{new_run_dir(spark, 'append_rows')}/pl_reported_crime.parquet"
+    columns = read_table(spark, root, "pl_reported_crime").columns
+    append_to(read_table(spark, root, "pl_reported_crime"), path, columns)
+    append_to(_crimes(spark, root, DEFAULT_INTEGRATION), path, columns)
+    return spark.read.parquet(path)
+
+
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The mart station dimension fitted to its declared layout (names, order, types)."""
+    return conform(mart_dim_station(spark, root), M.MART_DIM_STATION_SCHEMA)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
