@@ -29,6 +29,7 @@ from caseflow.plans.mart import (
     status_rule,
 )
 from caseflow.sources.tables import Tables
+from caseflow.sources.workspace import work_root
 
 STAR_TABLES = ("dim_time", "dim_station", "dim_status", "dim_crimetype", "fact_crime")
 
@@ -142,14 +143,28 @@ def split_fact(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fact, rejects
 
 
-def build_star(master: Tables, cfg: MartConfig = DEFAULT_MART) -> Star:
-    """The five star tables and the rejected crimes, from the master tables."""
+def build_star(master: Tables, cfg: MartConfig = DEFAULT_MART, mart_time: DataFrame | None = None) -> Star:
+    """The five star tables and the rejected crimes, from the master tables.
+
+    ``mart_time`` may pass the mart's time dimension built from the same crimes,
+    whose keys are the same, so the report times are numbered only once.  The
+    resolved crimes feed both the fact and the rejects, so they are checkpointed
+    once instead of being joined twice.
+    """
     crimes = master["pl_reported_crime"]
-    dim_time = star_dim_time(crimes)
+    if mart_time is not None:
+        dim_time = mart_time.select(
+            "time_key", F.col("date_value").alias("full_date"), F.col("year_val").alias("year"),
+            F.col("month_val").alias("month"), F.col("day_val").alias("day"), F.col("quarter_val").alias("quarter"),
+        )
+    else:
+        dim_time = star_dim_time(crimes)
     dim_station = star_dim_station(master["pl_station"], master["pl_area"])
     dim_status = star_dim_status(crimes, cfg)
     keyed_types = star_crime_types(master["pl_crime_type"])
-    fact, rejects = split_fact(resolve_fact(crimes, dim_time, dim_station, dim_status, keyed_types))
+    work_root(crimes.sparkSession)
+    resolved = resolve_fact(crimes, dim_time, dim_station, dim_status, keyed_types).checkpoint(eager=True)
+    fact, rejects = split_fact(resolved)
     tables = {
         "dim_time": dim_time,
         "dim_station": dim_station,

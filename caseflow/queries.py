@@ -292,7 +292,7 @@ def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     mart_counts = row_counts({f"mart.{n}": mart.tables[n] for n in M.MART_TABLES}).withColumn(
         "written", F.lit(mart.published)
     )
-    star = _publish_star(S.build_star(merged), f"{out}/star")
+    star = _publish_star(S.build_star(merged, mart_time=mart.tables["dim_time"]), f"{out}/star")
     star_counts = row_counts({f"star.{n}": star.tables[n] for n in S.STAR_TABLES}).withColumn(
         "written", F.lit(star.published)
     )
