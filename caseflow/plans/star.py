@@ -29,7 +29,6 @@ from caseflow.plans.mart import (
     status_rule,
 )
 from caseflow.sources.tables import Tables
-from caseflow.sources.workspace import work_root
 
 STAR_TABLES = ("dim_time", "dim_station", "dim_status", "dim_crimetype", "fact_crime")
 
@@ -95,6 +94,7 @@ def star_dim_crime_type(keyed_types: DataFrame) -> DataFrame:
 class Star:
     tables: Tables
     rejects: DataFrame
+    resolved: DataFrame  # one row per crime id with its four keys, NULL when unresolved
 
 
 def resolve_fact(
@@ -148,8 +148,8 @@ def build_star(master: Tables, cfg: MartConfig = DEFAULT_MART, mart_time: DataFr
 
     ``mart_time`` may pass the mart's time dimension built from the same crimes,
     whose keys are the same, so the report times are numbered only once.  The
-    resolved crimes feed both the fact and the rejects, so they are checkpointed
-    once instead of being joined twice.
+    resolved crimes feed both the fact and the rejects; a caller that needs both
+    stores ``Star.resolved`` once and splits it again with ``split_fact``.
     """
     crimes = master["pl_reported_crime"]
     if mart_time is not None:
@@ -162,8 +162,7 @@ def build_star(master: Tables, cfg: MartConfig = DEFAULT_MART, mart_time: DataFr
     dim_station = star_dim_station(master["pl_station"], master["pl_area"])
     dim_status = star_dim_status(crimes, cfg)
     keyed_types = star_crime_types(master["pl_crime_type"])
-    work_root(crimes.sparkSession)
-    resolved = resolve_fact(crimes, dim_time, dim_station, dim_status, keyed_types).checkpoint(eager=True)
+    resolved = resolve_fact(crimes, dim_time, dim_station, dim_status, keyed_types)
     fact, rejects = split_fact(resolved)
     tables = {
         "dim_time": dim_time,
@@ -172,7 +171,7 @@ def build_star(master: Tables, cfg: MartConfig = DEFAULT_MART, mart_time: DataFr
         "dim_crimetype": star_dim_crime_type(keyed_types),
         "fact_crime": fact,
     }
-    return Star(tables, rejects)
+    return Star(tables, rejects, resolved)
 
 
 def _constraint(table: str, column: str, kind: str, violations: DataFrame) -> DataFrame:

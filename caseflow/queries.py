@@ -250,8 +250,13 @@ def star_fact_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish_star(star: S.Star, root: str) -> Published:
-    snapshot(star.rejects, f"{root}/review/fact_rejects-{uuid.uuid4().hex[:8]}.parquet")
-    return publish(star.tables, root, lambda t: S.star_constraint_violations(t).agg(F.sum("violations")).first()[0])
+    """Store the resolved crimes once, write the rejects for review, publish the five tables."""
+    run = uuid.uuid4().hex[:8]
+    resolved = snapshot(star.resolved, f"{root}/resolved-{run}.parquet")
+    fact, rejects = S.split_fact(resolved)
+    snapshot(rejects, f"{root}/review/fact_rejects-{run}.parquet")
+    tables = {**star.tables, "fact_crime": fact}
+    return publish(tables, root, lambda t: S.star_constraint_violations(t).agg(F.sum("violations")).first()[0])
 
 
 def star_build(spark: SparkSession, root: str) -> DataFrame:
