@@ -14,7 +14,10 @@ one task, which an unpartitioned ``row_number()`` window would do:
    which ``monotonically_increasing_id`` exposes in its lower 33 bits.
 
 Only step 1 shuffles; the offsets table has one row per partition, so its size is
-bounded by the partition count and it is broadcast.
+bounded by the partition count and it is broadcast.  Unless a partition count is
+given, the range exchange leaves sizing to adaptive execution, which merges
+neighbouring ranges up to its advisory partition size; merging neighbours keeps
+the global order, so partitions end up sized by bytes rather than by a fixed count.
 """
 
 from __future__ import annotations
@@ -48,15 +51,12 @@ def number_rows(
     """
     spark = df.sparkSession
     work_root(spark)  # checkpoints go to the shared work folder
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_col(c) for c in order_by]
     spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
-    ranged = (
-        df.withColumn("_spread", spread)
-        .repartitionByRange(n, *order, F.col("_spread"))
-        .sortWithinPartitions(*order, F.col("_spread"))
-        .checkpoint(eager=True)
-    )
+    keyed = df.withColumn("_spread", spread)
+    range_keys = [*order, F.col("_spread")]
+    ranged = keyed.repartitionByRange(partitions, *range_keys) if partitions else keyed.repartitionByRange(*range_keys)
+    ranged = ranged.sortWithinPartitions(*range_keys).checkpoint(eager=True)
     placed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )

@@ -19,6 +19,7 @@ from caseflow.functions.codes import add_days, band, offset_key
 from caseflow.functions.text import clean, full_name, full_name_single_space, match_key, tidy, title_case
 from caseflow.operators.keys import first_per_key, number_rows, row_counts
 from caseflow.operators.matching import lookup_table, merge_new, new_rows, not_in, with_parent
+from caseflow.plans.reports import master_key_violations, master_orphan_keys
 from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
 from caseflow.sources.tables import Tables
 
@@ -388,8 +389,11 @@ def integrate(
     """Run the eight steps parents first and write the merged master below ``out_root``.
 
     Each merged table is written once to ``<out_root>/<table>.parquet`` and read back
-    before later steps use it, so every delta is computed exactly once.  Returns the
-    merged tables and a report with each table's row count before and after.
+    before later steps use it, so every delta is computed exactly once.  Presumed
+    master keys that are NULL or repeated, and references without a parent, are
+    written to ``<out_root>/review`` for inspection; they never stop the run.
+    Returns the merged tables and a report with each table's row count before and
+    after.
     """
     before = _counts(master)
 
@@ -399,6 +403,8 @@ def integrate(
         return spark.read.parquet(path)
 
     _, merged = step_deltas(source, master, cfg, store)
+    master_key_violations(merged).write.parquet(f"{out_root}/review/master_key_violations.parquet")
+    master_orphan_keys(merged).write.parquet(f"{out_root}/review/master_orphan_keys.parquet")
     after = _counts(merged)
     report = spark.createDataFrame(
         [(t, before[t], after[t]) for t in MASTER_TABLES],

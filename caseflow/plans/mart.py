@@ -150,6 +150,9 @@ def mart_dim_time(pl_reported_crime: DataFrame) -> DataFrame:
     )
 
 
+ROWS_PER_SLICE = 5_000_000
+
+
 def mart_fact_round_robin(
     crimes: DataFrame,
     dim_time: DataFrame,
@@ -167,7 +170,7 @@ def mart_fact_round_robin(
     spark = crimes.sparkSession
     n = crimes.count()
     t, s, c = dim_time.count(), dim_station.count(), dim_crimetype.count()
-    slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // ROWS_PER_SLICE), 1)
     i = F.col("id")
     return spark.range(1, n + 1, numPartitions=slices).select(
         i.alias("reported_crime_id"),

@@ -159,12 +159,22 @@ def _master(spark: SparkSession, root: str, *names: str) -> Tables:
     return load_master(spark, root, names)
 
 
+def _with_review(spark: SparkSession, verdicts: DataFrame, job: str, entity: str) -> DataFrame:
+    """Store the verdicts once, write the bad rows as a review table, return the verdicts."""
+    run = new_run_dir(spark, job)
+    stored = snapshot(verdicts, f"{run}/verdicts.parquet")
+    stored.where(F.col("verdict") == "bad").drop("verdict").write.parquet(f"{run}/review/bd_{entity}.parquet")
+    return stored
+
+
 def validate_stations(spark: SparkSession, root: str) -> DataFrame:
-    return M.validate_stations(M.stage_stations(read_table(spark, root, "pl_station")))
+    verdicts = M.validate_stations(M.stage_stations(read_table(spark, root, "pl_station")))
+    return _with_review(spark, verdicts, "validate_stations", "station")
 
 
 def validate_statuses(spark: SparkSession, root: str) -> DataFrame:
-    return M.validate_statuses(M.stage_statuses(read_table(spark, root, "pl_reported_crime")))
+    verdicts = M.validate_statuses(M.stage_statuses(read_table(spark, root, "pl_reported_crime")))
+    return _with_review(spark, verdicts, "validate_statuses", "status")
 
 
 def validate_statuses_keep_unknown(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +183,8 @@ def validate_statuses_keep_unknown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_crime_types(spark: SparkSession, root: str) -> DataFrame:
-    return M.validate_crime_types(M.stage_crime_types(read_table(spark, root, "pl_crime_type")))
+    verdicts = M.validate_crime_types(M.stage_crime_types(read_table(spark, root, "pl_crime_type")))
+    return _with_review(spark, verdicts, "validate_crime_types", "crimetype")
 
 
 def mart_dim_station(spark: SparkSession, root: str) -> DataFrame:
