@@ -104,3 +104,81 @@ UNION ALL SELECT 'dim_station', 'region', region FROM dim_station WHERE length(r
 UNION ALL SELECT 'dim_status', 'status_name', status_name FROM dim_status WHERE length(status_name) > 20
 UNION ALL SELECT 'dim_crimetype', 'crime_type_name', crime_type_name FROM keyed_types WHERE length(crime_type_name) > 20
 """
+
+
+def _pk(layout: str, table: str, cte: str, col: str) -> str:
+    return f"""
+SELECT '{layout}' AS layout, '{table}' AS table_name, '{col}' AS column_name, 'primary_key' AS kind,
+       CAST(coalesce((SELECT sum(n) FROM (SELECT {col}, count(*) AS n FROM {cte} GROUP BY {col})
+                      WHERE {col} IS NULL OR n > 1), 0) AS BIGINT) AS violations"""
+
+
+def _max_len(layout: str, table: str, cte: str, col: str, n: int) -> str:
+    return f"""
+SELECT '{layout}', '{table}', '{col}', 'max_length', CAST((SELECT count(*) FROM {cte} WHERE length({col}) > {n}) AS BIGINT)"""
+
+
+def _not_null(table: str, cte: str, col: str) -> str:
+    return f"""
+SELECT 'star', '{table}', '{col}', 'not_null', CAST((SELECT count(*) FROM {cte} WHERE {col} IS NULL) AS BIGINT)"""
+
+
+def _fk(col: str, parent: str, key: str) -> str:
+    return f"""
+SELECT 'star', 'fact_crime', '{col}', 'foreign_key',
+       CAST((SELECT count(*) FROM fact_crime f WHERE {col} IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = f.{col})) AS BIGINT)"""
+
+
+_MART_TABLES = f"""
+m_station AS (
+  SELECT station_id, {title('station_name')} AS station_name FROM pl_station_c
+  WHERE station_id IS NOT NULL AND station_name IS NOT NULL),
+m_status AS (
+  SELECT row_number() OVER (ORDER BY reported_crime_id, upper(crime_status)) AS status_id,
+         upper(crime_status) AS status_desc
+  FROM pl_reported_crime_c WHERE reported_crime_id IS NOT NULL AND crime_status IN ('OPEN', 'CLOSED')),
+m_crimetype AS (
+  SELECT crime_type_id, {clean('crime_type_desc')} AS crime_type_desc FROM pl_crime_type_c
+  WHERE crime_type_id IS NOT NULL AND crime_type_desc IS NOT NULL),
+m_fact AS (
+  SELECT i AS reported_crime_id, CASE WHEN i % 2 = 0 THEN 'OPEN' ELSE 'CLOSED' END AS fk_status
+  FROM range(1, (SELECT count(*) FROM pl_reported_crime_c) + 1) r(i)),
+dim_crimetype AS (SELECT crime_type_key, crime_type_name FROM keyed_types)
+"""
+
+WAREHOUSE_CONSTRAINT_AUDIT_SQL = f"WITH {STAR_DIMS}, {_MART_TABLES} " + " UNION ALL ".join(
+    [
+        _pk("mart", "dim_station", "m_station", "station_id"),
+        _pk("mart", "dim_status", "m_status", "status_id"),
+        _pk("mart", "dim_crimetype", "m_crimetype", "crime_type_id"),
+        _pk("mart", "dim_time", "dim_time", "time_key"),
+        _pk("mart", "fact_crime", "m_fact", "reported_crime_id"),
+        _max_len("mart", "dim_station", "m_station", "station_name", 100),
+        _max_len("mart", "dim_status", "m_status", "status_desc", 20),
+        _max_len("mart", "dim_crimetype", "m_crimetype", "crime_type_desc", 50),
+        _max_len("mart", "fact_crime", "m_fact", "fk_status", 20),
+        _pk("star", "dim_time", "dim_time", "time_key"),
+        _pk("star", "dim_station", "dim_station", "station_key"),
+        _pk("star", "dim_status", "dim_status", "status_key"),
+        _pk("star", "dim_crimetype", "dim_crimetype", "crime_type_key"),
+        _pk("star", "fact_crime", "fact_crime", "crime_id"),
+        _not_null("dim_time", "dim_time", "time_key"),
+        _not_null("dim_station", "dim_station", "station_key"),
+        _not_null("dim_status", "dim_status", "status_key"),
+        _not_null("dim_crimetype", "dim_crimetype", "crime_type_key"),
+        _not_null("fact_crime", "fact_crime", "crime_id"),
+        _not_null("fact_crime", "fact_crime", "station_key"),
+        _not_null("fact_crime", "fact_crime", "time_key"),
+        _not_null("fact_crime", "fact_crime", "status_key"),
+        _not_null("fact_crime", "fact_crime", "crime_type_key"),
+        _fk("station_key", "dim_station", "station_key"),
+        _fk("time_key", "dim_time", "time_key"),
+        _fk("status_key", "dim_status", "status_key"),
+        _fk("crime_type_key", "dim_crimetype", "crime_type_key"),
+        _max_len("star", "dim_station", "dim_station", "station_name", 20),
+        _max_len("star", "dim_station", "dim_station", "region", 20),
+        _max_len("star", "dim_status", "dim_status", "status_name", 20),
+        _max_len("star", "dim_crimetype", "dim_crimetype", "crime_type_name", 20),
+    ]
+)
