@@ -38,19 +38,25 @@ def skipped_crimes(src_crime_register: DataFrame, src_location: DataFrame, pl_re
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """Row count, NULL first-column keys, repeated rows and rows sharing a key."""
+    """Row count, NULL first-column keys, repeated rows and rows sharing a key.
+
+    One full shuffle groups identical rows (two NULLs counting as equal); the
+    per-key figures are then aggregated from those groups, which are no more
+    numerous than the rows.
+    """
     key = df.columns[0]
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d")).scalar()
+    same_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_key = same_rows.groupBy(key).agg(F.sum("n").alias("kn"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col(key).isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
-        F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("shared_keys"),
+        F.sum("kn").alias("row_count"),
+        F.sum(F.when(F.col(key).isNull(), F.col("kn")).otherwise(0)).alias("null_keys"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.sum(F.when(F.col(key).isNotNull() & (F.col("kn") > 1), F.col("kn")).otherwise(0)).alias("shared_keys"),
     ).select(
         F.lit(name).alias("table_name"),
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
         F.coalesce(F.col("null_keys"), F.lit(0)).cast("long").alias("null_keys"),
-        (F.coalesce(F.col("row_count"), F.lit(0)) - distinct_rows).cast("long").alias("repeated_rows"),
+        F.coalesce(F.col("row_count") - F.col("distinct_rows"), F.lit(0)).cast("long").alias("repeated_rows"),
         F.coalesce(F.col("shared_keys"), F.lit(0)).cast("long").alias("shared_keys"),
     )
 

@@ -9,7 +9,9 @@ instead and propagates the smallest id as a label:
 1. every group takes the smallest label of its ids;
 2. every id takes the smallest label of its groups, then the label of its label
    (pointer jumping, which shortens long chains quickly);
-3. repeat until no label changes.
+3. repeat until no label changes.  Labels only ever decrease, so the labels are
+   stable exactly when their sum stops falling, which one aggregate detects
+   without joining old and new labels.
 
 Each round is a handful of aggregations and equi-joins with map-side combining;
 the labels are checkpointed every round so the lineage stays short.
@@ -45,6 +47,7 @@ def connected_labels(nodes: DataFrame, memberships: DataFrame, node: str, group:
     work_root(spark)
     labels = nodes.select(F.col(node).alias("_node"), F.col(node).alias("_label")).checkpoint(eager=True)
     links = memberships.select(F.col(node).alias("_node"), *group).checkpoint(eager=True)
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         group_label = links.join(labels, "_node").groupBy(*group).agg(F.min("_label").alias("_glabel"))
         via_groups = links.join(group_label, group).groupBy("_node").agg(F.min("_glabel").alias("_vlabel"))
@@ -55,15 +58,17 @@ def connected_labels(nodes: DataFrame, memberships: DataFrame, node: str, group:
         jumped = stepped.join(jump, stepped["_label"] == jump["_target"], "left").select(
             "_node", F.least("_label", F.coalesce("_jlabel", "_label")).alias("_label")
         ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("_label", "_old"), "_node").where(
-            F.col("_label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels, previous, total = jumped, total, _label_sum(jumped)
+        if total == previous:
             break
     return labels.select(F.col("_node").alias(node), F.col("_label").alias("person_id"))
 
 
+def _label_sum(labels: DataFrame):
+    """Sum of all labels, exact at any size (decimal, so it cannot overflow)."""
+    return labels.agg(F.sum(F.col("_label").cast("decimal(38,0)"))).first()[0]
+
+
 def reporter_entity_resolution(src_crime_reporter: DataFrame) -> DataFrame:
     """One row per reporter id: the smallest id of its group and the group's size."""
     nodes = src_crime_reporter.where(F.col("reporter_id").isNotNull()).select("reporter_id").distinct()

@@ -38,7 +38,7 @@ def conform(df: DataFrame, schema: T.StructType, renames: Mapping[str, str] | No
         c = F.col(src)
         if actual[src] != f.dataType:
             if isinstance(f.dataType, T.TimestampNTZType) and not isinstance(
-                actual[src], (T.TimestampNTZType, T.DateType, T.StringType)
+                actual[src], (T.TimestampNTZType, T.TimestampType, T.DateType, T.StringType)
             ):
                 raise SchemaError(f"column {src} of type {actual[src]} cannot be read as {f.dataType}")
             c = c.cast(f.dataType)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from caseflow.config import DEFAULT_INTEGRATION
+from caseflow.config import IntegrationConfig
 from caseflow.plans import integration as I
 from caseflow.sources.schemas import SCHEMAS
 from caseflow.sources.tables import conform
@@ -45,7 +45,7 @@ def test_witness_with_null_address_is_offered_again(spark):
     reporters = table(spark, "src_crime_reporter", [(1, "JO BLOGGS", None), (2, "amy", " 1 high st "), (None, "x", "y")])
     witnesses = table(spark, "pl_witness", [(501, "Jo Bloggs", None, 800), (502, "Amy", "1 high st", 800)])
     assert [r.witness_id for r in I.integrate_witnesses(reporters, witnesses).collect()] == [501]
-    safe = I.integrate_witnesses(reporters, witnesses, cfg=DEFAULT_INTEGRATION.__class__(null_safe=True))
+    safe = I.integrate_witnesses(reporters, witnesses, cfg=IntegrationConfig(null_safe=True))
     assert safe.count() == 0
 
 

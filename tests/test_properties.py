@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from caseflow.config import MartConfig
 from caseflow.functions.text import title_case
 from caseflow.operators.keys import first_per_key, number_rows
 from caseflow.plans import mart as M
@@ -46,7 +47,7 @@ def test_first_per_key_matches_brute_force(spark, rows):
 def test_status_verdicts_are_disjoint_and_cover_with_keep_unknown(spark, rows):
     df = spark.createDataFrame(rows, "crime_id long, crime_status string")
     strict = M.validate_statuses(df).collect()
-    full = M.validate_statuses(df, M.DEFAULT_MART.__class__(keep_unknown=True)).collect()
+    full = M.validate_statuses(df, MartConfig(keep_unknown=True)).collect()
     assert len(full) == len(rows)
     unknown = [r for r in rows if r[0] is not None and r[1] is None]
     assert len(strict) == len(rows) - len(unknown)
