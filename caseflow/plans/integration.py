@@ -19,6 +19,7 @@ from caseflow.functions.codes import add_days, band, offset_key
 from caseflow.functions.text import clean, full_name, full_name_single_space, match_key, tidy, title_case
 from caseflow.operators.keys import first_per_key, number_rows, row_counts
 from caseflow.operators.matching import lookup_table, merge_new, new_rows, not_in, with_parent
+from caseflow.operators.parallel import run_all
 from caseflow.plans.reports import master_key_violations, master_orphan_keys
 from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
 from caseflow.sources.tables import Tables
@@ -334,42 +335,48 @@ def step_deltas(
     master as the earlier steps left it.
 
     ``store(name, df)`` may persist a merged table and return it read back; by
-    default merged tables stay lazy plans.
+    default merged tables stay lazy plans.  Steps run in three waves that respect
+    their data dependencies: areas, crime types, stations, officers and witnesses
+    depend on nothing else; crimes need the merged crime types and stations;
+    statements and work allocations need the merged crimes, witnesses and
+    employees.  Steps within a wave are stored concurrently.
     """
     store = store or (lambda name, df: df)
     cur = dict(master)
     deltas: Tables = {}
 
-    def merge(table: str, delta: DataFrame) -> None:
-        deltas[table] = delta
-        cur[table] = store(table, merge_new(cur[table], delta))
-
-    merge("pl_area", integrate_areas(source["src_region"], cur["pl_area"], cfg))
-    merge("pl_crime_type", integrate_crime_types(source["src_offence"], cur["pl_crime_type"], cfg))
-    merge("pl_station", integrate_stations(source["src_location"], cur["pl_station"], cfg))
-    merge("pl_police_employee", integrate_officers(source["src_officer"], cur["pl_police_employee"], cfg))
-    merge("pl_witness", integrate_witnesses(source["src_crime_reporter"], cur["pl_witness"], cfg))
-    merge(
-        "pl_reported_crime",
-        integrate_crimes(
-            source["src_crime_register"],
-            source["src_location"],
-            source["src_offence"],
-            cur["pl_crime_type"],
-            cur["pl_station"],
-            cur["pl_reported_crime"],
-            cfg,
-        ),
+    def wave(steps: dict[str, DataFrame]) -> None:
+        deltas.update(steps)
+        merged = run_all({t: (lambda t=t, d=d: store(t, merge_new(cur[t], d))) for t, d in steps.items()})
+        cur.update(merged)
+
+    wave(
+        {
+            "pl_area": integrate_areas(source["src_region"], cur["pl_area"], cfg),
+            "pl_crime_type": integrate_crime_types(source["src_offence"], cur["pl_crime_type"], cfg),
+            "pl_station": integrate_stations(source["src_location"], cur["pl_station"], cfg),
+            "pl_police_employee": integrate_officers(source["src_officer"], cur["pl_police_employee"], cfg),
+            "pl_witness": integrate_witnesses(source["src_crime_reporter"], cur["pl_witness"], cfg),
+        }
     )
-    merge(
-        "pl_statement",
-        integrate_statements(source["src_crime_register"], cur["pl_reported_crime"], cur["pl_witness"], cur["pl_statement"], cfg),
+    crimes = integrate_crimes(
+        source["src_crime_register"],
+        source["src_location"],
+        source["src_offence"],
+        cur["pl_crime_type"],
+        cur["pl_station"],
+        cur["pl_reported_crime"],
+        cfg,
     )
-    merge(
-        "pl_work_allocation",
-        integrate_work_allocations(
-            source["src_crime_register"], cur["pl_reported_crime"], cur["pl_police_employee"], cur["pl_work_allocation"], cfg
-        ),
+    wave({"pl_reported_crime": crimes})
+    register = source["src_crime_register"]
+    wave(
+        {
+            "pl_statement": integrate_statements(register, cur["pl_reported_crime"], cur["pl_witness"], cur["pl_statement"], cfg),
+            "pl_work_allocation": integrate_work_allocations(
+                register, cur["pl_reported_crime"], cur["pl_police_employee"], cur["pl_work_allocation"], cfg
+            ),
+        }
     )
     return deltas, cur
 
@@ -403,8 +410,12 @@ def integrate(
         return spark.read.parquet(path)
 
     _, merged = step_deltas(source, master, cfg, store)
-    master_key_violations(merged).write.parquet(f"{out_root}/review/master_key_violations.parquet")
-    master_orphan_keys(merged).write.parquet(f"{out_root}/review/master_orphan_keys.parquet")
+    run_all(
+        {
+            "keys": lambda: master_key_violations(merged).write.parquet(f"{out_root}/review/master_key_violations.parquet"),
+            "orphans": lambda: master_orphan_keys(merged).write.parquet(f"{out_root}/review/master_orphan_keys.parquet"),
+        }
+    )
     after = _counts(merged)
     report = spark.createDataFrame(
         [(t, before[t], after[t]) for t in MASTER_TABLES],
