@@ -286,3 +286,33 @@ def extend_dim_time(pl_reported_crime: DataFrame, new_crimes: DataFrame) -> Data
         *date_parts("date_reported", ("year_val", "month_val", "day_val", "quarter_val")),
     )
     return existing.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+
+
+def late_crime_entries(src_crime_register: DataFrame, block_size: int = 1000, min_days: int = 30) -> DataFrame:
+    """Crimes entered late: reported well before the crimes with nearby ids.
+
+    Crime ids rise with entry order, so crimes in one block of ``block_size``
+    consecutive ids were entered at about the same time.  Each block's exact median
+    report time is the yardstick (a block holds at most ``block_size`` ids plus
+    their repeats, so the median's buffer is bounded whatever the table's size); a
+    crime is late when its report time lies more than ``min_days`` days before the
+    median of its block.
+    """
+    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', reported_date)")
+    rows = src_crime_register.where(F.col("crime_id").isNotNull() & F.col("reported_date").isNotNull()).select(
+        "crime_id", "reported_date", F.floor(F.col("crime_id") / block_size).alias("block"), seconds.alias("_s")
+    )
+    medians = rows.groupBy("block").agg(F.median("_s").alias("_median"))
+    days_before = (F.col("_median") - F.col("_s")) / 86400.0
+    return (
+        rows.join(medians, "block")
+        .where(days_before > min_days)
+        .select(
+            "crime_id",
+            "reported_date",
+            F.expr("timestampadd(SECOND, CAST(floor(_median) AS BIGINT), TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias(
+                "block_median_date"
+            ),
+            days_before.alias("days_before"),
+        )
+    )

@@ -128,3 +128,15 @@ FROM src_crime_register_c GROUP BY ALL
 """
 
 TABLE_SCAN_SQL = f"WITH {CLEAN_INPUTS} SELECT * FROM src_crime_register_c"
+
+LATE_CRIME_ENTRIES_SQL = """
+WITH rows AS (
+  SELECT crime_id, reported_date, floor(crime_id / 1000) AS block, epoch(reported_date) AS s
+  FROM src_crime_register WHERE crime_id IS NOT NULL AND reported_date IS NOT NULL),
+medians AS (SELECT block, quantile_cont(s, 0.5) AS m FROM rows GROUP BY block)
+SELECT crime_id, reported_date,
+       TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(floor(m) AS BIGINT)) AS block_median_date,
+       (m - s) / 86400.0 AS days_before
+FROM rows JOIN medians USING (block)
+WHERE (m - s) / 86400.0 > 30
+"""

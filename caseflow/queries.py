@@ -523,3 +523,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def late_crime_entries(spark: SparkSession, root: str) -> DataFrame:
+    return R.late_crime_entries(read_table(spark, root, "src_crime_register"))
