@@ -316,3 +316,28 @@ def late_crime_entries(src_crime_register: DataFrame, block_size: int = 1000, mi
             days_before.alias("days_before"),
         )
     )
+
+
+def officer_entity_resolution(src_officer: DataFrame) -> DataFrame:
+    """One row per officer id with the smallest id of the same composed name.
+
+    Officers listed again under a new id carry the same composed (tidied) name, so
+    ids with one name form one person; an officer without a name stands alone.
+    Linear in the officers, unlike the list of duplicate pairs: the per-name
+    minimum and count are combined map-side, and a name shared by many ids never
+    produces pairs.
+    """
+    named = src_officer.where(F.col("officer_id").isNotNull()).select(
+        "officer_id", tidy(full_name("first_name", "middle_name", "last_name")).alias("emp_name")
+    )
+    groups = (
+        named.where(F.col("emp_name").isNotNull())
+        .groupBy("emp_name")
+        .agg(F.min("officer_id").alias("_person"), F.count_distinct("officer_id").alias("_size"))
+    )
+    joined = named.join(groups, "emp_name", "left")
+    return joined.select(
+        "officer_id",
+        F.coalesce("_person", "officer_id").alias("person_id"),
+        F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
+    ).distinct()

@@ -140,3 +140,16 @@ SELECT crime_id, reported_date,
 FROM rows JOIN medians USING (block)
 WHERE (m - s) / 86400.0 > 30
 """
+
+OFFICER_ENTITY_RESOLUTION_SQL = f"""
+WITH {CLEAN_INPUTS},
+named AS (
+  SELECT officer_id, {tidy(full_name('first_name', 'middle_name', 'last_name'))} AS emp_name
+  FROM src_officer_c WHERE officer_id IS NOT NULL),
+groups AS (
+  SELECT emp_name, min(officer_id) AS person, count(DISTINCT officer_id) AS size
+  FROM named WHERE emp_name IS NOT NULL GROUP BY emp_name)
+SELECT DISTINCT n.officer_id, coalesce(g.person, n.officer_id) AS person_id,
+       CAST(coalesce(g.size, 1) AS BIGINT) AS group_size
+FROM named n LEFT JOIN groups g ON g.emp_name = n.emp_name
+"""

@@ -527,3 +527,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def late_crime_entries(spark: SparkSession, root: str) -> DataFrame:
     return R.late_crime_entries(read_table(spark, root, "src_crime_register"))
+
+
+def officer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return R.officer_entity_resolution(read_table(spark, root, "src_officer"))
