@@ -1,6 +1,5 @@
 """Whole-job behaviour: schema checks, review tables, publishing and reruns."""
 
-import glob
 import os
 
 import pytest
