@@ -1,0 +1,66 @@
+"""Reference SQL (DuckDB) for the nightly refresh: integration, then mart and star.
+
+Composed from the SQL of its parts: the mart and star tables are rebuilt over the
+merged master tables of the integration run.
+"""
+
+from __future__ import annotations
+
+import re
+
+from caseflow.plans.integration_sql import MERGED, NOTHING_STORED
+from caseflow.plans.mart_sql import MART_COUNTS, STG_STATUS
+from caseflow.plans.sql_common import CLEAN_INPUTS
+from caseflow.plans.star_sql import AUDIT_ROWS, MART_TABLES, STAR_TABLES
+
+_OVER_MERGED = {
+    "pl_area_c": "m_area",
+    "pl_crime_type_c": "m_crime_type",
+    "pl_station_c": "m_station",
+    "pl_reported_crime_c": "m_crime",
+}
+
+
+def _over_merged(text: str, names: list[str]) -> str:
+    """Suffix the given CTE names with ``_n`` and read the merged master instead."""
+    for name in names:
+        text = re.sub(rf"(?<!')\b{name}\b(?!')", f"{name}_n", text)
+    for old, new in _OVER_MERGED.items():
+        text = re.sub(rf"(?<!')\b{old}\b(?!')", new, text)
+    return text
+
+
+_WAREHOUSE = f"{STAR_TABLES}, {MART_TABLES}, {STG_STATUS}"
+_NAMES = re.findall(r"^\s*([a-z_0-9]+) AS \(", _WAREHOUSE, flags=re.MULTILINE) + ["stg_status"]
+
+NIGHTLY_REFRESH_SQL = f"""
+WITH {CLEAN_INPUTS}, {NOTHING_STORED}, {MERGED}, {_over_merged(_WAREHOUSE, _NAMES)},
+audit AS ({_over_merged(AUDIT_ROWS, _NAMES)}),
+mart_counts AS ({_over_merged(MART_COUNTS, _NAMES)}),
+star_counts AS (
+  SELECT * FROM (VALUES
+    ('dim_time', (SELECT count(*) FROM dim_time_n)),
+    ('dim_station', (SELECT count(*) FROM dim_station_n)),
+    ('dim_status', (SELECT count(*) FROM dim_status_n)),
+    ('dim_crimetype', (SELECT count(*) FROM keyed_types_n)),
+    ('fact_crime', (SELECT count(*) FROM fact_crime_n))
+  ) AS t(table_name, row_count)),
+master_counts AS (
+  SELECT * FROM (VALUES
+    ('pl_area', (SELECT count(*) FROM m_area)),
+    ('pl_crime_type', (SELECT count(*) FROM m_crime_type)),
+    ('pl_station', (SELECT count(*) FROM m_station)),
+    ('pl_police_employee', (SELECT count(*) FROM m_employee)),
+    ('pl_witness', (SELECT count(*) FROM m_witness)),
+    ('pl_reported_crime', (SELECT count(*) FROM m_crime)),
+    ('pl_statement', (SELECT count(*) FROM m_statement)),
+    ('pl_work_allocation', (SELECT count(*) FROM m_allocation))
+  ) AS t(table_name, row_count))
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, true AS written FROM master_counts
+UNION ALL
+SELECT 'mart.' || table_name, CAST(row_count AS BIGINT),
+       (SELECT coalesce(sum(violations), 0) = 0 FROM audit WHERE layout = 'mart') FROM mart_counts
+UNION ALL
+SELECT 'star.' || table_name, CAST(row_count AS BIGINT),
+       (SELECT coalesce(sum(violations), 0) = 0 FROM audit WHERE layout = 'star') FROM star_counts
+"""

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from caseflow.plans.sql_common import CLEAN_INPUTS, clean, title
 
-STAR_DIMS = f"""
-{CLEAN_INPUTS},
+STAR_TABLES = f"""
 dim_time AS (
   SELECT CAST(row_number() OVER (ORDER BY date_reported) AS BIGINT) AS time_key, date_reported AS full_date,
          CAST(year(date_reported) AS BIGINT) AS year, CAST(month(date_reported) AS BIGINT) AS month,
          CAST(day(date_reported) AS BIGINT) AS day, CAST(ceil(month(date_reported) / 3) AS BIGINT) AS quarter
   FROM (SELECT DISTINCT date_reported FROM pl_reported_crime_c WHERE date_reported IS NOT NULL)),
-area_name AS (SELECT area_id, min(area_name) AS area_name FROM pl_area_c WHERE area_id IS NOT NULL GROUP BY 1),
+area_names AS (SELECT area_id, min(area_name) AS area_name FROM pl_area_c WHERE area_id IS NOT NULL GROUP BY 1),
 dim_station AS (
   SELECT CAST(row_number() OVER (ORDER BY s.station_id, s.station_name) AS BIGINT) AS station_key, s.station_id,
          {title('s.station_name')} AS station_name, a.area_name AS region
-  FROM pl_station_c s LEFT JOIN area_name a ON a.area_id = s.fk1_area_id
+  FROM pl_station_c s LEFT JOIN area_names a ON a.area_id = s.fk1_area_id
   WHERE s.station_id IS NOT NULL AND s.station_name IS NOT NULL),
 dim_status AS (
   SELECT CAST(row_number() OVER (ORDER BY crime_status) AS BIGINT) AS status_key, crime_status AS status_name
@@ -44,6 +43,8 @@ fact_crime AS (
   WHERE station_key IS NOT NULL AND time_key IS NOT NULL AND status_key IS NOT NULL AND crime_type_key IS NOT NULL)
 """
 
+STAR_DIMS = f"{CLEAN_INPUTS}, {STAR_TABLES}"
+
 STAR_DIM_TIME_SQL = f"WITH {STAR_DIMS} SELECT * FROM dim_time"
 STAR_DIM_STATION_SQL = f"WITH {STAR_DIMS} SELECT * FROM dim_station"
 STAR_DIM_STATUS_SQL = f"WITH {STAR_DIMS} SELECT * FROM dim_status"
@@ -130,7 +131,7 @@ SELECT 'star', 'fact_crime', '{col}', 'foreign_key',
              AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = f.{col})) AS BIGINT)"""
 
 
-_MART_TABLES = f"""
+MART_TABLES = f"""
 m_station AS (
   SELECT station_id, {title('station_name')} AS station_name FROM pl_station_c
   WHERE station_id IS NOT NULL AND station_name IS NOT NULL),
@@ -147,7 +148,7 @@ m_fact AS (
 dim_crimetype AS (SELECT crime_type_key, crime_type_name FROM keyed_types)
 """
 
-WAREHOUSE_CONSTRAINT_AUDIT_SQL = f"WITH {STAR_DIMS}, {_MART_TABLES} " + " UNION ALL ".join(
+AUDIT_ROWS = " UNION ALL ".join(
     [
         _pk("mart", "dim_station", "m_station", "station_id"),
         _pk("mart", "dim_status", "m_status", "status_id"),
@@ -182,3 +183,5 @@ WAREHOUSE_CONSTRAINT_AUDIT_SQL = f"WITH {STAR_DIMS}, {_MART_TABLES} " + " UNION
         _max_len("star", "dim_crimetype", "dim_crimetype", "crime_type_name", 20),
     ]
 )
+
+WAREHOUSE_CONSTRAINT_AUDIT_SQL = f"WITH {STAR_DIMS}, {MART_TABLES} {AUDIT_ROWS}"
