@@ -185,3 +185,34 @@ AUDIT_ROWS = " UNION ALL ".join(
 )
 
 WAREHOUSE_CONSTRAINT_AUDIT_SQL = f"WITH {STAR_DIMS}, {MART_TABLES} {AUDIT_ROWS}"
+
+CHECK_PRIMARY_KEY_SQL = f"WITH {STAR_DIMS}, dim_crimetype AS (SELECT * FROM keyed_types) " + " UNION ALL ".join(
+    f"""
+SELECT '{t}' AS table_name, {k} AS key_value, CAST(count(*) AS BIGINT) AS row_count
+FROM {t} GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"""
+    for t, k in [
+        ("dim_time", "time_key"),
+        ("dim_station", "station_key"),
+        ("dim_status", "status_key"),
+        ("dim_crimetype", "crime_type_key"),
+        ("fact_crime", "crime_id"),
+    ]
+)
+
+CHECK_NOT_NULL_SQL = f"WITH {STAR_DIMS} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS violations FROM fact_crime"
+    for c in ("crime_id", "station_key", "time_key", "status_key", "crime_type_key")
+)
+
+CHECK_FOREIGN_KEY_SQL = f"WITH {STAR_DIMS}, dim_crimetype AS (SELECT * FROM keyed_types) " + " UNION ALL ".join(
+    f"""
+SELECT '{c}' AS column_name, {c} AS value, CAST(count(*) AS BIGINT) AS row_count
+FROM fact_crime f WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{c} = f.{c})
+GROUP BY {c}"""
+    for c, dim in [
+        ("station_key", "dim_station"),
+        ("time_key", "dim_time"),
+        ("status_key", "dim_status"),
+        ("crime_type_key", "dim_crimetype"),
+    ]
+)
