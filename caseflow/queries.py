@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_INTEGRATION, DEFAULT_MART, IntegrationConfig
 from caseflow.operators.keys import row_counts
+from caseflow.operators.parallel import run_all
 from caseflow.operators.publish import Published, publish, stage
 from caseflow.operators.quality import key_violations, length_violations, null_violations, orphans, split
 from caseflow.plans import integration as I
@@ -301,14 +302,25 @@ def warehouse_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Integrate, then rebuild and publish the mart and the star from the merged master."""
+    """Integrate, then rebuild and publish the mart and the star from the merged master.
+
+    The mart and the star are published concurrently; the star reuses the mart's
+    time keys, which are numbered (and checkpointed) before either is written.
+    """
     out, merged, _ = _integrated(spark, root, "nightly_refresh")
     master_counts = row_counts({t: merged[t] for t in MASTER_TABLES}).withColumn("written", F.lit(True))
-    mart = _publish_mart(M.build_mart(merged), f"{out}/mart")
+    mart_tables = M.build_mart(merged)
+    star_tables = S.build_star(merged, mart_time=mart_tables["dim_time"])
+    done = run_all(
+        {
+            "mart": lambda: _publish_mart(mart_tables, f"{out}/mart"),
+            "star": lambda: _publish_star(star_tables, f"{out}/star"),
+        }
+    )
+    mart, star = done["mart"], done["star"]
     mart_counts = row_counts({f"mart.{n}": mart.tables[n] for n in M.MART_TABLES}).withColumn(
         "written", F.lit(mart.published)
     )
-    star = _publish_star(S.build_star(merged, mart_time=mart.tables["dim_time"]), f"{out}/star")
     star_counts = row_counts({f"star.{n}": star.tables[n] for n in S.STAR_TABLES}).withColumn(
         "written", F.lit(star.published)
     )
