@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir`` of the session.
+    """The shared work folder: ``spark.checkpoint.dir`` of the session (or the
+    SparkContext's checkpoint directory when only that is set).
 
     The SparkContext's checkpoint directory is pointed at it when it has none, so
     that ``DataFrame.checkpoint`` writes to the same shared storage.
@@ -21,6 +22,9 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not root:
+        # A checkpoint directory set on the SparkContext directly is shared storage too.
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     if spark.sparkContext.getCheckpointDir() is None:
