@@ -28,7 +28,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LONG_PIECE = 200
-CACHED_PIECES = 700_000
+CACHED_PIECES = 250_000
 _NO_RANK = 1 << 60
 #: The pieces of lower-case text, and the same for text of basic and extended Latin characters only.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")

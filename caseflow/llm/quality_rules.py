@@ -37,7 +37,7 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Not the second or a later byte of a character.
 LEADING = byte_table((0x00, 0x7F), (0xC0, 0xFF))
 REPEAT_WORDS = 8
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 SCRIPTS = ("latin", "greek", "cyrillic", "semitic", "indic", "east_asian")
 #: The first UTF-8 bytes of each script's letters.
