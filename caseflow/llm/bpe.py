@@ -27,6 +27,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caseflow.llm.text import text_udf
+
 LONG_PIECE = 200
 CACHED_PIECES = 250_000
 _NO_RANK = 1 << 60
@@ -155,7 +157,7 @@ def token_ids(text: Column | str, definition: bytes) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array([codec(definition).encode(t.as_py() or "").astype(np.int32) for t in texts], pa.list_(pa.int32()))
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    return text_udf(encode, "array<int>")(text)
 
 
 def decoded(ids: Column | str, definition: bytes) -> Column:
@@ -163,4 +165,4 @@ def decoded(ids: Column | str, definition: bytes) -> Column:
     def decode(arrays: pa.Array) -> pa.Array:
         return pa.array([codec(definition).decode(ids.values.to_numpy()) if ids.is_valid else None for ids in arrays], pa.string())
 
-    return F.arrow_udf(decode, "string")(ids)
+    return text_udf(decode, "string")(ids)

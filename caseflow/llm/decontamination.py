@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.text import byte_table, chunks, gram_hashes, row_key, runs, span_hashes, stored, whole_grams
+from caseflow.llm.text import byte_table, chunks, gram_hashes, row_key, runs, span_hashes, stored, text_udf, whole_grams
 
 SPAN_WORDS = 10
 GRAM_WORDS = 5
@@ -102,7 +102,7 @@ def _scan(texts: pa.Array, short_sizes: list[int] | None, wanted: np.ndarray | N
 
 def fingerprints(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """One row for each distinct fingerprint of each item, with the words around it; stored."""
-    scan = F.arrow_udf(lambda texts: _scan(texts, None, None, 0), _SCAN)
+    scan = text_udf(lambda texts: _scan(texts, None, None, 0), _SCAN)
     marks = benchmark.select(F.col(item_col).alias("item"), scan(text_col).alias("scan")).select("item", F.inline("scan.marks"))
     return stored(marks.drop("place").distinct())
 
@@ -128,7 +128,7 @@ def scanned(text_col: str, marks: DataFrame) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
         return _scan(texts, sizes, np.unpackbits(packed).astype(bool), 1)
 
-    return F.arrow_udf(scan, _SCAN)(text_col)
+    return text_udf(scan, _SCAN)(text_col)
 
 
 def hits(found: DataFrame, marks: DataFrame, key: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.decontamination import _LOWER, WORD_BYTES
-from caseflow.llm.text import chunks, gram_hashes, mix, row_key, runs, span_hashes, stored, whole_grams
+from caseflow.llm.text import chunks, gram_hashes, mix, row_key, runs, span_hashes, stored, text_udf, whole_grams
 from caseflow.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -216,7 +216,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copies of one another.  NULL, empty and wordless texts link to nothing and have their
     own id as class and no class key.  A class whose ids are all NULL has a NULL class id.
     """
-    row = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"), F.arrow_udf(_sketch, "set_key long, tokens array<int>")(text_col).alias("s"))
+    row = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"), text_udf(_sketch, "set_key long, tokens array<int>")(text_col).alias("s"))
     rows = stored(row.select("id", "row_key", "s.*"))
     sets = stored(rows.where("set_key is not null").groupBy("set_key").agg(
         F.min("id").alias("first_id"), F.min("row_key").alias("source"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens")))

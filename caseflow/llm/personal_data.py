@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.text import stored
+from caseflow.llm.text import stored, text_udf
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -137,7 +137,7 @@ def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``spans`` the discovered identifiers after them.  One row per input row, repeated rows
     included; NULL and empty texts have no personal data.
     """
-    scan = F.arrow_udf(lambda texts: pa.array([_mentions(t.as_py()) for t in texts], _ARROW), f"array<struct<{_MENTION}>>")
+    scan = text_udf(lambda texts: pa.array([_mentions(t.as_py()) for t in texts], _ARROW), f"array<struct<{_MENTION}>>")
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), scan(text_col).alias("mentions")))
     mentions = rows.select("row", F.inline("mentions"))
     patterns = stored(reliable_patterns(mentions))

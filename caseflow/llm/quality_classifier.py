@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caseflow.llm.quality_rules import LEADING, SYMBOLS, WORD_BYTES, _repetition
-from caseflow.llm.text import byte_table, chunks, distinct_counts, runs, span_hashes, sums
+from caseflow.llm.text import byte_table, chunks, distinct_counts, runs, span_hashes, sums, text_udf
 
 DEPTH, TREES, RATE, BINS = 4, 80, 0.15, 64
 _UPPER, _LETTER = byte_table((0x41, 0x5A)), byte_table((0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xFF))
@@ -111,4 +111,4 @@ def fit(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> BoostedTrees:
 
 def quality(text: Column | str, model: BoostedTrees) -> Column:
     """Probability that a text is of good quality, from statistics of the whole text."""
-    return F.arrow_udf(lambda texts: pa.array(model.score(statistics(texts))), "double")(text)
+    return text_udf(lambda texts: pa.array(model.score(statistics(texts))), "double")(text)

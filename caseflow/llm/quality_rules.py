@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.text import (
-    Chunk, byte_table, chunks, covered, distinct_counts, gram_hashes, mix, runs, span_hashes, sums, whole_grams,
+    Chunk, byte_table, chunks, covered, distinct_counts, gram_hashes, mix, runs, span_hashes, sums, text_udf, whole_grams,
 )
 
 #: Everything but ASCII white space.
@@ -186,7 +186,7 @@ def measures(text: Column | str, vocabulary_path: str) -> Column:
     def measure(texts: pa.Array) -> pa.Array:
         return _measure(texts, model)
 
-    return F.arrow_udf(measure, MEASURES)(text)
+    return text_udf(measure, MEASURES)(text)
 
 
 def base_failed(m: Column) -> Column:

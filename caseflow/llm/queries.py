@@ -18,7 +18,7 @@ from caseflow.llm import (
     bpe, decontamination, jaccard_join, line_dedup, personal_data, quality_classifier, quality_rules, secret_scan, sharding, toxicity,
 )
 from caseflow.llm.labelled import labelled_sample
-from caseflow.llm.text import read_table
+from caseflow.llm.text import read_table, text_udf
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,7 +39,7 @@ def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None)
         kinds = (pa.int64(), pa.string(), pa.string())
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    made = F.arrow_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")("text")
+    made = text_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")("text")
     return read_table(spark, root, "documents").select("doc_id", made.alias("d")).select("doc_id", "d.*")
 
 

@@ -12,7 +12,7 @@ probability of about n * n / 2**65 for n distinct values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from caseflow.sources.workspace import work_root
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = 0x9E3779B97F4A7C15
 _GRAM = np.uint64(0xD6E8FEB86659FD93)
 
@@ -43,6 +45,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+    """An Arrow function of a text column, fed with batches of a few megabytes.
+
+    Spark's default batch of 10,000 rows would tie a task's memory to the length of the texts.
+    A batch size that the session already sets is left alone.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is not None and spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(BATCH_BYTES))
+    return F.arrow_udf(function, returns)
+
+
 def byte_table(*ranges: tuple[int, int]) -> np.ndarray:
     """Flags for the 256 byte values: true within the given inclusive ranges."""
     table = np.zeros(256, bool)

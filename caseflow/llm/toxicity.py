@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.llm.text import span_hashes
+from caseflow.llm.text import span_hashes, text_udf
 
 PIECE = 6
 AROUND = 6
@@ -149,4 +149,4 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.zeros(0), *(model.score(texts.slice(i, 500)) for i in range(0, len(texts), 500))]))
 
-    return F.arrow_udf(score, "double")(text)
+    return text_udf(score, "double")(text)
