@@ -14,7 +14,6 @@ heap instead of the search.  Pieces repeat, so their tokens are kept.
 from __future__ import annotations
 
 import array
-import functools
 import heapq
 import itertools
 import json
@@ -27,7 +26,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.llm.text import text_udf
+from caseflow.llm.text import text_udf, worker_cache
 
 LONG_PIECE = 200
 CACHED_PIECES = 250_000
@@ -141,7 +140,7 @@ class Codec:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-@functools.lru_cache(maxsize=2)
+@worker_cache
 def codec(definition: bytes) -> Codec:
     return Codec(definition)
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.decontamination import _LOWER, WORD_BYTES
-from caseflow.llm.text import chunks, gram_hashes, mix, row_key, runs, span_hashes, stored, text_udf, whole_grams
+from caseflow.llm.text import begin, chunks, gram_hashes, mix, row_key, runs, span_hashes, stored, text_udf, whole_grams
 from caseflow.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -113,6 +113,7 @@ def _groups(similar: np.ndarray) -> np.ndarray:
 def _buckets(df: DataFrame, compare: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
     """``compare`` over the rows of each bucket (column ``bucket``), which are few enough for one task."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin(compare.__name__)
         rest: pa.Table | None = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])

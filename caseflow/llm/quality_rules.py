@@ -16,7 +16,6 @@ encoded once for many documents.
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.text import (
-    Chunk, byte_table, chunks, covered, distinct_counts, gram_hashes, mix, runs, span_hashes, sums, text_udf, whole_grams,
+    Chunk, byte_table, chunks, covered, distinct_counts, gram_hashes, mix, runs, span_hashes, sums, text_udf, whole_grams, worker_cache,
 )
 
 #: Everything but ASCII white space.
@@ -105,7 +104,7 @@ class _Vocabulary:
         return np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))
 
 
-@functools.lru_cache(maxsize=2)
+@worker_cache
 def _vocabulary(model: bytes) -> _Vocabulary:
     return _Vocabulary(model)
 

@@ -12,6 +12,7 @@ probability of about n * n / 2**65 for n distinct values.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -45,6 +46,27 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_caches: list = []
+_running = ""
+
+
+def worker_cache(make: Callable) -> Callable:
+    """Keep what ``make`` returns for as long as a worker process serves the same operator."""
+    cached = functools.lru_cache(maxsize=1)(make)
+    _caches.append(cached)
+    return cached
+
+
+def begin(operator: str) -> None:
+    """Free what earlier operators kept in this worker process, which Spark uses for one after another."""
+    global _running
+    if operator != _running:
+        for cached in _caches:
+            cached.cache_clear()
+        pa.default_memory_pool().release_unused()
+        _running = operator
+
+
 def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """An Arrow function of a text column, fed with batches of a few megabytes.
 
@@ -54,7 +76,13 @@ def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable
     spark = SparkSession.getActiveSession()
     if spark is not None and spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(BATCH_BYTES))
-    return F.arrow_udf(function, returns)
+    operator = f"{function.__module__}.{function.__qualname__}"
+
+    def run(texts: pa.Array) -> pa.Array:
+        begin(operator)
+        return function(texts)
+
+    return F.arrow_udf(run, returns)
 
 
 def byte_table(*ranges: tuple[int, int]) -> np.ndarray:
