@@ -335,9 +335,8 @@ def step_deltas(
     master as the earlier steps left it.
 
     ``store(name, df)`` may persist a merged table and return it read back; by
-    default merged tables stay lazy plans.  Steps run in three waves that respect
-    their data dependencies: areas, crime types, stations, officers and witnesses
-    depend on nothing else; crimes need the merged crime types and stations;
+    default merged tables stay lazy plans.  Steps run in waves, parents first: areas,
+    crime types, officers and witnesses; stations, which belong to areas; crimes need the merged crime types and stations;
     statements and work allocations need the merged crimes, witnesses and
     employees.  Steps within a wave are stored concurrently.
     """
@@ -354,11 +353,11 @@ def step_deltas(
         {
             "pl_area": integrate_areas(source["src_region"], cur["pl_area"], cfg),
             "pl_crime_type": integrate_crime_types(source["src_offence"], cur["pl_crime_type"], cfg),
-            "pl_station": integrate_stations(source["src_location"], cur["pl_station"], cfg),
             "pl_police_employee": integrate_officers(source["src_officer"], cur["pl_police_employee"], cfg),
             "pl_witness": integrate_witnesses(source["src_crime_reporter"], cur["pl_witness"], cfg),
         }
     )
+    wave({"pl_station": integrate_stations(source["src_location"], cur["pl_station"], cfg)})
     crimes = integrate_crimes(
         source["src_crime_register"],
         source["src_location"],

@@ -3,18 +3,8 @@
 Two reporter ids are linked when some row of each carries the same normalised
 name and address; groups are the connected components of these links.  Linking
 every pair of ids within a (name, address) group would be quadratic in a group
-held by many ids, so the job works on the bipartite graph of ids and groups
-instead and propagates the smallest id as a label:
-
-1. every group takes the smallest label of its ids;
-2. every id takes the smallest label of its groups, then the label of its label
-   (pointer jumping, which shortens long chains quickly);
-3. repeat until no label changes.  Labels only ever decrease, so the labels are
-   stable exactly when their sum stops falling, which one aggregate detects
-   without joining old and new labels.
-
-Each round is a handful of aggregations and equi-joins with map-side combining;
-the labels are checkpointed every round so the lineage stays short.
+held by many ids, so each id is linked to the group's smallest id only, which
+connects the same ids.
 """
 
 from __future__ import annotations
@@ -23,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.text import match_key
-from caseflow.sources.workspace import work_root
+from caseflow.operators.components import connected_components
 
 
 def reporter_memberships(src_crime_reporter: DataFrame) -> DataFrame:
@@ -37,41 +27,14 @@ def reporter_memberships(src_crime_reporter: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(nodes: DataFrame, memberships: DataFrame, node: str, group: list[str], max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
-
-    ``nodes`` has one column ``node``; ``memberships`` links nodes to groups given
-    by the ``group`` columns.  Nodes without a group keep their own id.
-    """
-    spark = nodes.sparkSession
-    work_root(spark)
-    labels = nodes.select(F.col(node).alias("_node"), F.col(node).alias("_label")).checkpoint(eager=True)
-    links = memberships.select(F.col(node).alias("_node"), *group).checkpoint(eager=True)
-    total = _label_sum(labels)
-    for _ in range(max_rounds):
-        group_label = links.join(labels, "_node").groupBy(*group).agg(F.min("_label").alias("_glabel"))
-        via_groups = links.join(group_label, group).groupBy("_node").agg(F.min("_glabel").alias("_vlabel"))
-        stepped = labels.join(via_groups, "_node", "left").select(
-            "_node", F.least("_label", F.coalesce("_vlabel", "_label")).alias("_label")
-        )
-        jump = stepped.select(F.col("_node").alias("_target"), F.col("_label").alias("_jlabel"))
-        jumped = stepped.join(jump, stepped["_label"] == jump["_target"], "left").select(
-            "_node", F.least("_label", F.coalesce("_jlabel", "_label")).alias("_label")
-        ).checkpoint(eager=True)
-        labels, previous, total = jumped, total, _label_sum(jumped)
-        if total == previous:
-            break
-    return labels.select(F.col("_node").alias(node), F.col("_label").alias("person_id"))
-
-
-def _label_sum(labels: DataFrame):
-    """Sum of all labels, exact at any size (decimal, so it cannot overflow)."""
-    return labels.agg(F.sum(F.col("_label").cast("decimal(38,0)"))).first()[0]
-
-
 def reporter_entity_resolution(src_crime_reporter: DataFrame) -> DataFrame:
     """One row per reporter id: the smallest id of its group and the group's size."""
     nodes = src_crime_reporter.where(F.col("reporter_id").isNotNull()).select("reporter_id").distinct()
-    labels = connected_labels(nodes, reporter_memberships(src_crime_reporter), "reporter_id", ["name_key", "address_key"])
+    members = reporter_memberships(src_crime_reporter)
+    group = ["name_key", "address_key"]
+    smallest = members.groupBy(*group).agg(F.min("reporter_id").alias("first_id"))
+    people = connected_components(members.join(smallest, group).select("reporter_id", "first_id"))
+    labels = nodes.join(people, nodes["reporter_id"] == people["node"], "left").select(
+        "reporter_id", F.coalesce("component", "reporter_id").alias("person_id"))
     sizes = labels.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "person_id").select("reporter_id", "person_id", F.col("group_size").cast("long"))

@@ -28,7 +28,7 @@ from caseflow.plans import star as S
 from caseflow.sources.schemas import MASTER_TABLES
 from caseflow.sources.tables import Tables, conform, load_master, load_source, read_table, snapshot
 from caseflow.sources.tables import append_rows as append_to
-from caseflow.sources.workspace import new_run_dir
+from caseflow.sources.workspace import new_run_dir, standing_dir
 from caseflow.streaming import crimes as C
 
 
@@ -226,7 +226,7 @@ def _publish_mart(tables: Tables, root: str) -> Published:
 def mart_run(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and publish the 17 mart tables; report each table's row count."""
     tables = M.build_mart(_master(spark, root, "pl_station", "pl_reported_crime", "pl_crime_type"))
-    result = _publish_mart(tables, new_run_dir(spark, "mart_run"))
+    result = _publish_mart(tables, standing_dir(spark, "mart", root))
     return row_counts({n: result.tables[n] for n in M.MART_TABLES})
 
 
@@ -254,7 +254,11 @@ def star_dim_crime_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_fact_crime(spark: SparkSession, root: str) -> DataFrame:
-    return S.build_star(_star_master(spark, root)).tables["fact_crime"]
+    """The star's crime fact; crimes with an unresolved key are written for review."""
+    run = new_run_dir(spark, "star_fact_crime")
+    fact, rejects = S.split_fact(snapshot(S.build_star(_star_master(spark, root)).resolved, f"{run}/resolved.parquet"))
+    snapshot(rejects, f"{run}/review/fact_rejects.parquet")
+    return fact
 
 
 def star_fact_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -268,12 +272,12 @@ def _publish_star(star: S.Star, root: str) -> Published:
     fact, rejects = S.split_fact(resolved)
     snapshot(rejects, f"{root}/review/fact_rejects-{run}.parquet")
     tables = {**star.tables, "fact_crime": fact}
-    return publish(tables, root, lambda t: S.star_constraint_violations(t).agg(F.sum("violations")).first()[0])
+    return publish(tables, root, lambda t: S.star_constraint_violations(t).agg(F.sum("violations")).first()[0], check_first=True)
 
 
 def star_build(spark: SparkSession, root: str) -> DataFrame:
     """Build, check and publish the five star tables together."""
-    result = _publish_star(S.build_star(_star_master(spark, root)), new_run_dir(spark, "star_build"))
+    result = _publish_star(S.build_star(_star_master(spark, root)), standing_dir(spark, "star", root))
     counts = row_counts({n: result.tables[n] for n in S.STAR_TABLES})
     return counts.withColumn("published", F.lit(result.published))
 
@@ -304,20 +308,14 @@ def warehouse_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Integrate, then rebuild and publish the mart and the star from the merged master.
 
-    The mart and the star are published concurrently; the star reuses the mart's
-    time keys, which are numbered (and checkpointed) before either is written.
+    The star is published after the mart and reuses its time keys.
     """
     out, merged, _ = _integrated(spark, root, "nightly_refresh")
     master_counts = row_counts({t: merged[t] for t in MASTER_TABLES}).withColumn("written", F.lit(True))
     mart_tables = M.build_mart(merged)
     star_tables = S.build_star(merged, mart_time=mart_tables["dim_time"])
-    done = run_all(
-        {
-            "mart": lambda: _publish_mart(mart_tables, f"{out}/mart"),
-            "star": lambda: _publish_star(star_tables, f"{out}/star"),
-        }
-    )
-    mart, star = done["mart"], done["star"]
+    mart = _publish_mart(mart_tables, standing_dir(spark, "nightly_mart", root))
+    star = _publish_star(star_tables, standing_dir(spark, "nightly_star", root))
     mart_counts = row_counts({f"mart.{n}": mart.tables[n] for n in M.MART_TABLES}).withColumn(
         "written", F.lit(mart.published)
     )
@@ -407,16 +405,16 @@ def crime_register_stream_integration(spark: SparkSession, root: str) -> DataFra
     types = I.merge_new(master["pl_crime_type"], I.integrate_crime_types(src["src_offence"], master["pl_crime_type"], cfg))
     stations = I.merge_new(master["pl_station"], I.integrate_stations(src["src_location"], master["pl_station"], cfg))
     lookups = I.crime_lookups(src["src_location"], src["src_offence"], types, stations, master["pl_reported_crime"], cfg)
-    run = new_run_dir(spark, "crime_register_stream")
-    register = C.read_register_stream(spark, root, "src_crime_register.parquet")
+    run = standing_dir(spark, "crime_register_stream", root)
+    register = C.read_register_stream(spark, f"{root}/src_crime_register.parquet")
     return C.stream_integrate_crimes(
         register, lookups, f"{run}/pl_reported_crime_new", f"{run}/checkpoint", f"{run}/lookups", cfg
     )
 
 
 def daily_status_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "daily_status_counts")
-    register = C.read_register_stream(spark, root, "src_crime_register.parquet")
+    run = standing_dir(spark, "daily_status_counts", root)
+    register = C.read_register_stream(spark, f"{root}/src_crime_register.parquet")
     return C.stream_daily_status_counts(register, f"{run}/counts", f"{run}/checkpoint")
 
 

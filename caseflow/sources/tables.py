@@ -19,12 +19,19 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds a value of the wrong type."""
 
 
+#: Types that a declared type can hold without changing a value.
+_LOSSLESS = {
+    T.LongType: (T.ByteType, T.ShortType, T.IntegerType),
+    T.TimestampNTZType: (T.TimestampType, T.DateType),
+    T.StringType: (T.CharType, T.VarcharType),
+}
+
+
 def conform(df: DataFrame, schema: T.StructType, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Fit rows to a declared layout: names, order and types; empty text becomes NULL.
 
-    Missing columns raise ``SchemaError``.  Values are cast with ANSI semantics, so a
-    value that cannot be read as its declared type fails the job instead of turning
-    into NULL.
+    Missing columns raise ``SchemaError``, and so does a column of a type whose values
+    could change when read as the declared one, such as fractions or text for an id.
     """
     renames = dict(renames or {})
     present = {renames.get(c, c): c for c in df.columns}
@@ -37,9 +44,7 @@ def conform(df: DataFrame, schema: T.StructType, renames: Mapping[str, str] | No
         src = present[f.name]
         c = F.col(src)
         if actual[src] != f.dataType:
-            if isinstance(f.dataType, T.TimestampNTZType) and not isinstance(
-                actual[src], (T.TimestampNTZType, T.TimestampType, T.DateType, T.StringType)
-            ):
+            if not isinstance(actual[src], _LOSSLESS.get(type(f.dataType), ()) + (T.NullType,)):
                 raise SchemaError(f"column {src} of type {actual[src]} cannot be read as {f.dataType}")
             c = c.cast(f.dataType)
         if isinstance(f.dataType, T.StringType):

@@ -7,6 +7,7 @@ and published tables land in the same place every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,15 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def standing_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of ``job`` over the tables at ``source`` shares.
+
+    Published sets, stream progress and sinks live here, so a later run replaces or
+    continues what an earlier one left.
+    """
+    return f"{work_root(spark)}/caseflow/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the work root."""
     return f"{work_root(spark)}/caseflow/{job}-{uuid.uuid4().hex[:12]}"

@@ -8,6 +8,7 @@ so no row is lost or written twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +16,32 @@ from caseflow.config import DEFAULT_INTEGRATION, IntegrationConfig
 from caseflow.functions.text import match_key
 from caseflow.plans.integration import CrimeLookups, crimes_from
 from caseflow.sources.schemas import SCHEMAS
-from caseflow.sources.tables import conform, snapshot
+from caseflow.sources.tables import conform
 
 
 def read_register_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The crime register as a stream of Parquet files below ``folder``.
+    """The crime register at ``path`` as a stream: one Parquet file, or a folder of them.
 
-    ``file_glob`` restricts the files taken from the folder, e.g. to the register's
-    own file in a folder that holds several tables.
+    The stream source takes a single file only where the path is a pattern, so the last
+    letter is written as one; a folder that matches it is read whole.
     """
+    if not any(c in path for c in "*?[{"):
+        path = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
     reader = spark.readStream.schema(SCHEMAS["src_crime_register"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform(reader.parquet(folder), SCHEMAS["src_crime_register"])
+    return conform(reader.parquet(path), SCHEMAS["src_crime_register"])
+
+
+def _stored_once(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``; the first call stores ``df`` there."""
+    try:
+        return df.sparkSession.read.parquet(path)
+    except AnalysisException:  # nothing was committed there yet
+        df.write.mode("append").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
 
 def stream_integrate_crimes(
@@ -49,12 +59,12 @@ def stream_integrate_crimes(
     started: ``lookups`` are static.  They are stored once below ``static_path``,
     so micro-batches join stored tables instead of re-running the lookups (and the
     stream's plan holds no batch-only operators such as the key numbering).  A
-    restart may store them again at a new ``static_path``; the sink and the
-    checkpoint carry the progress.
+    restarted stream finds them there and uses them again, so it is checked against
+    the same master as before.
     Returns the committed rows of the sink once the available input is processed
     (``available_now``); otherwise the query keeps running and the sink grows.
     """
-    lookups = lookups.map(lambda name, df: snapshot(df, f"{static_path}/{name}.parquet"))
+    lookups = lookups.map(lambda name, df: _stored_once(df, f"{static_path}/{name}.parquet"))
     rows = crimes_from(register, lookups, cfg)
     writer = (
         rows.writeStream.format("parquet")

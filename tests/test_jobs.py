@@ -16,10 +16,11 @@ def test_declared_schema_rejects_missing_and_unreadable_columns(spark):
     missing = spark.createDataFrame([(1, "x")], "region_id long, name string")
     with pytest.raises(SchemaError):
         conform(missing, SCHEMAS["src_region"])
-    # a made-up id that is not a number
-    wrong = spark.createDataFrame([("seven", "x")], "region_id string, region_name string")
-    with pytest.raises(Exception):
-        conform(wrong, SCHEMAS["src_region"]).collect()
+    # made-up ids that are no whole numbers
+    for value, kind in (("seven", "string"), (1.7, "double")):
+        wrong = spark.createDataFrame([(value, "x")], f"region_id {kind}, region_name string")
+        with pytest.raises(SchemaError):
+            conform(wrong, SCHEMAS["src_region"])
 
 
 def test_empty_text_reads_as_null(spark):

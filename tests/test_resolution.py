@@ -2,6 +2,7 @@
 
 import os
 
+from caseflow.operators.components import connected_components
 from caseflow.plans.resolution import reporter_entity_resolution
 from caseflow.sources.schemas import SCHEMAS
 from caseflow.sources.tables import conform, read_table
@@ -71,3 +72,10 @@ def test_matches_union_find_on_tables(spark, data_dir):
         expected = brute_force([tuple(r) for r in df.collect()])
         got = {r.reporter_id: (r.person_id, r.group_size) for r in reporter_entity_resolution(df).collect()}
         assert got == expected
+
+
+def test_long_chains_are_one_component(spark):
+    order = [0, *range(300, 0, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])) + [(900, 901), (5, 5), (None, 7)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {i: 0 for i in order} | {900: 900, 901: 900}

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from caseflow import queries
 from caseflow.plans import integration as I
 from caseflow.sources.schemas import SCHEMAS
 from caseflow.sources.tables import read_table
@@ -62,7 +63,7 @@ def test_daily_counts_count_late_rows_once(spark, scratch):
 def test_daily_counts_equal_batch_counts(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     got = C.stream_daily_status_counts(
-        C.read_register_stream(spark, root, "src_crime_register.parquet"), f"{scratch}/o", f"{scratch}/c"
+        C.read_register_stream(spark, f"{root}/src_crime_register.parquet"), f"{scratch}/o", f"{scratch}/c"
     )
     register = read_table(spark, root, "src_crime_register")
     from pyspark.sql import functions as F
@@ -71,3 +72,19 @@ def test_daily_counts_equal_batch_counts(spark, data_dir, scratch):
         F.count(F.lit(1)).alias("crimes")
     )
     assert_same_rows(got.toPandas(), batch.toPandas())
+
+
+def test_jobs_read_part_files_and_continue_where_they_stopped(spark, data_dir, scratch):
+    """The registered jobs over a register stored as a folder, with a file added between two runs."""
+    source, root = os.path.join(data_dir, "sf0.001"), f"{scratch}/tables"
+    for name in ("src_location", "src_offence", "pl_crime_type", "pl_station", "pl_reported_crime"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    first, second = spark.read.parquet(f"{source}/src_crime_register.parquet").randomSplit([2.0, 1.0], seed=1)
+    first.repartition(3).write.parquet(f"{root}/src_crime_register.parquet")
+    counts = queries.daily_status_counts_stream(spark, root).toPandas()
+    assert counts.crimes.sum() == first.count()
+    queries.crime_register_stream_integration(spark, root)
+    second.write.mode("append").parquet(f"{root}/src_crime_register.parquet")
+    assert queries.daily_status_counts_stream(spark, root).toPandas().crimes.sum() == first.count() + second.count()
+    streamed = queries.crime_register_stream_integration(spark, root)
+    assert_same_rows(streamed.toPandas(), queries.integrate_crimes(spark, root).toPandas())
