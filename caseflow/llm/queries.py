@@ -64,7 +64,7 @@ def _scores(docs: DataFrame, score: Column, held_out: Column, threshold: float)
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of being toxic.  A fifth of the labels is held out for evaluation."""
     docs, labels = (read_table(spark, root, t) for t in ("documents", "labels"))
-    model = toxicity.fit(*labelled_sample(docs, labels.where(_fold(5) != 0), "toxic"))
+    model = toxicity.fit(*labelled_sample(docs, labels.where(_fold(5) != 0), "toxic", toxicity.DOCS_PER_LABEL))
     return _scores(docs, toxicity.toxicity("text", model), _fold(5) == 0, 0.5)
 
 

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.text import span_hashes, text_udf
 
+#: Most documents of one label to fit on; finding typical passages takes some 60 bytes of memory per character.
+DOCS_PER_LABEL = 1500
 PIECE = 6
 AROUND = 6
 LEAST_CONTEXTS = 12
