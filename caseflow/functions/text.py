@@ -39,7 +39,7 @@ def strip_spaces(c: Column | str) -> Column:
 
 def clean(c: Column | str) -> Column:
     """Trim U+0020 spaces; a result that is empty is NULL."""
-    return F.nullif(F.trim(_col(c)), F.lit(""))
+    return blank_to_null(strip_spaces(c))
 
 
 def match_key(c: Column | str) -> Column:

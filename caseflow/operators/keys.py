@@ -122,11 +122,6 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull()).select(col).distinct()
 
 
-def distinct_rows(df: DataFrame, *exprs: Column) -> DataFrame:
-    """DISTINCT over computed columns; two NULLs count as equal."""
-    return df.select(*exprs).distinct()
-
-
 def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name", count_col: str = "row_count") -> DataFrame:
     """One row per table with its row count, as one DataFrame (each count runs on executors)."""
     parts = [

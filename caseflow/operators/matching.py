@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.sources.workspace import work_root
+
+#: Largest lookup table that a join sends to every executor, in bytes of its values.
+BROADCAST_BYTES = 32 << 20
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -72,6 +77,20 @@ def lookup_table(dim: DataFrame, key: Column | str, value: Column | str, name: s
     )
 
 
+def stored_lookup(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """A lookup table stored once and, when its measured size is at most ``limit``, marked for broadcast.
+
+    The planner can only guess the size of a table derived from large inputs, and would
+    shuffle the large side of the join by a key with few values.  A table over the
+    limit stays unmarked, so the join shuffles both sides.
+    """
+    work_root(table.sparkSession)
+    stored = table.checkpoint(eager=True)
+    widths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in table.columns]
+    size = stored.agg(F.coalesce(F.sum(sum(widths, F.lit(0)).cast("long")), F.lit(0)).alias("bytes")).first()["bytes"]
+    return F.broadcast(stored) if size <= limit else stored
+
+
 def lookup(
     df: DataFrame,
     key: Column | str,

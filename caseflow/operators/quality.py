@@ -54,11 +54,6 @@ def key_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counted.where(null_key | (F.col("row_count") > 1))
 
 
-def key_violation_count(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Scalar: rows whose key is NULL or shared (as a scalar subquery column)."""
-    return key_violations(df, cols).agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("long")).scalar()
-
-
 def null_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per mandatory column with the number of NULLs in it."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in cols])
@@ -87,3 +82,43 @@ def length_violations(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def constraint_counts(
+    df: DataFrame,
+    key: str,
+    mandatory: Sequence[str] = (),
+    limits: Mapping[str, int] | None = None,
+    references: Mapping[str, tuple[DataFrame, str]] | None = None,
+) -> DataFrame:
+    """Violations of a table's declared constraints: column_name, kind, violations.
+
+    ``mandatory`` columns hold no NULL, texts are at most as long as ``limits`` says, and
+    each column of ``references`` is NULL or a key of its (parent table, key).  The
+    table is read once for its key, once for NULLs and lengths and once for all references.
+    """
+    shared = key_violations(df, [key]).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias(f"primary_key:{key}"))
+    passes = [shared]
+    counts = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in mandatory]
+    counts += [F.count_if(F.length(c) > n).alias(f"max_length:{c}") for c, n in (limits or {}).items()]
+    if counts:
+        passes.append(df.agg(*counts))
+    if references:
+        joined, missing = df.select(*references), []
+        for i, (c, (parent, pk)) in enumerate(references.items()):
+            parents = parent.select(F.col(pk).alias(f"_p{i}")).where(F.col(f"_p{i}").isNotNull()).distinct()
+            joined = joined.join(parents, F.col(c) == F.col(f"_p{i}"), "left")
+            missing.append(F.count_if(F.col(c).isNotNull() & F.col(f"_p{i}").isNull()).alias(f"foreign_key:{c}"))
+        passes.append(joined.agg(*missing))
+    out = None
+    for counted in passes:
+        rows = F.explode(F.array(*[
+            F.struct(
+                F.lit(name.split(":", 1)[1]).alias("column_name"), F.lit(name.split(":", 1)[0]).alias("kind"),
+                F.col(f"`{name}`").cast("long").alias("violations"),
+            )
+            for name in counted.columns
+        ]))
+        part = counted.select(rows.alias("r")).select("r.*")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_INTEGRATION, IntegrationConfig
-from caseflow.functions.codes import add_days, band, offset_key
+from caseflow.functions.codes import add_days, band, keep_if, offset_key, recode
 from caseflow.functions.text import clean, full_name, full_name_single_space, match_key, tidy, title_case
-from caseflow.operators.keys import first_per_key, number_rows, row_counts
-from caseflow.operators.matching import lookup_table, merge_new, new_rows, not_in, with_parent
+from caseflow.operators.keys import distinct_values, first_per_key, number_rows, row_counts
+from caseflow.operators.matching import lookup_table, merge_new, new_rows, not_in, stored_lookup, with_parent
 from caseflow.operators.parallel import run_all
 from caseflow.plans.reports import master_key_violations, master_orphan_keys
 from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
@@ -57,7 +57,7 @@ def integrate_crime_types(
         fresh = new_rows(keyed, master_keys, [(F.col("k"), F.col("k"))])
         order = [F.col("k")]
     else:
-        candidates = src_offence.where(F.col("offence_type").isNotNull()).select("offence_type").distinct()
+        candidates = distinct_values(src_offence, "offence_type")
         fresh = new_rows(candidates, master_keys, [(match_key("offence_type"), F.col("k"))])
         order = [F.col("offence_type")]
     if cfg.continue_keys:
@@ -131,10 +131,10 @@ def integrate_witnesses(
 def crime_type_map(src_offence: DataFrame, crime_types: DataFrame, cfg: IntegrationConfig = DEFAULT_INTEGRATION) -> DataFrame:
     """Offence rows with the crime type their text resolves to (lowest id, default otherwise).
 
-    The lookup side holds one row per distinct description key, so it stays small
-    and AQE broadcasts it; the offence rows are never shuffled for this join.
+    The lookup side holds one row per distinct description key.  While it is small
+    enough to broadcast, the offence rows are not shuffled for this join.
     """
-    table = lookup_table(crime_types, match_key("crime_type_desc"), "crime_type_id")
+    table = stored_lookup(lookup_table(crime_types, match_key("crime_type_desc"), "crime_type_id"))
     return src_offence.join(table, match_key(src_offence["offence_type"]) == table["_match"], "left").select(
         "crime_id",
         "offence_type",
@@ -144,7 +144,7 @@ def crime_type_map(src_offence: DataFrame, crime_types: DataFrame, cfg: Integrat
 
 def station_map(src_location: DataFrame, stations: DataFrame, cfg: IntegrationConfig = DEFAULT_INTEGRATION) -> DataFrame:
     """Location rows with the station their tidied city name resolves to (lowest id, default otherwise)."""
-    table = lookup_table(stations, F.col("station_name"), "station_id")
+    table = stored_lookup(lookup_table(stations, F.col("station_name"), "station_id"))
     return src_location.join(table, tidy(src_location["city_name"]) == table["_match"], "left").select(
         "location_id",
         "city_name",
@@ -201,12 +201,12 @@ def crimes_from(src_crime_register: DataFrame, lookups: CrimeLookups, cfg: Integ
     paired = fresh.join(lookups.locations, "location_id", "inner").join(
         lookups.offences, F.col("crime_id") == F.col("_o_crime_id"), "left"
     )
-    closed = match_key("crime_status") == "CLOSED"
+    status = recode(match_key("crime_status"), {"CLOSED": "CLOSED"}, "OPEN")
     out = paired.select(
         offset_key("crime_id", cfg.crime_offset).alias("reported_crime_id"),
         F.col("reported_date").alias("date_reported"),
-        F.when(closed, F.lit("CLOSED")).otherwise(F.lit("OPEN")).alias("crime_status"),
-        F.when(closed, F.col("closed_date")).alias("date_closed"),
+        status.alias("crime_status"),
+        keep_if("closed_date", status == "CLOSED").alias("date_closed"),
         F.coalesce("fk1_crime_type_id", F.lit(cfg.default_crime_type)).cast("long").alias("fk1_crime_type_id"),
         F.col("fk2_station_id"),
     )

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 from caseflow.config import DEFAULT_MART, MartConfig
 from caseflow.functions.codes import cycle, date_parts
 from caseflow.functions.text import clean, title_case
-from caseflow.operators.keys import number_rows
-from caseflow.operators.quality import allowed, key_violations, length_violations, required, split, with_verdict
+from caseflow.operators.keys import distinct_values, number_rows
+from caseflow.operators.quality import allowed, constraint_counts, required, split, with_verdict
 from caseflow.sources.tables import Tables
 
 MART_TABLES = (
@@ -46,11 +46,11 @@ MART_DIM_STATION_SCHEMA = T.StructType(
 )
 
 MART_KEYS = {
-    "dim_station": ["station_id"],
-    "dim_status": ["status_id"],
-    "dim_crimetype": ["crime_type_id"],
-    "dim_time": ["time_key"],
-    "fact_crime": ["reported_crime_id"],
+    "dim_station": "station_id",
+    "dim_status": "status_id",
+    "dim_crimetype": "crime_type_id",
+    "dim_time": "time_key",
+    "fact_crime": "reported_crime_id",
 }
 
 
@@ -137,7 +137,7 @@ def mart_dim_crime_type(tr_crimetype: DataFrame) -> DataFrame:
 
 def report_times(pl_reported_crime: DataFrame) -> DataFrame:
     """Distinct non-NULL report times (the time of day counts)."""
-    return pl_reported_crime.where(F.col("date_reported").isNotNull()).select("date_reported").distinct()
+    return distinct_values(pl_reported_crime, "date_reported")
 
 
 def mart_dim_time(pl_reported_crime: DataFrame) -> DataFrame:
@@ -150,6 +150,18 @@ def mart_dim_time(pl_reported_crime: DataFrame) -> DataFrame:
     )
 
 
+def dimension_rows(master: Tables) -> Tables:
+    """The rows that enter the time, station and crime-type dimensions, before keys and clean-up.
+
+    Each dimension has exactly as many rows, so counts need no numbering.
+    """
+    return {
+        "dim_time": report_times(master["pl_reported_crime"]),
+        "dim_station": stage_stations(master["pl_station"]).where(station_rule()),
+        "dim_crimetype": stage_crime_types(master["pl_crime_type"]).where(crime_type_rule()),
+    }
+
+
 ROWS_PER_SLICE = 5_000_000
 
 
@@ -224,19 +236,11 @@ def build_mart(master: Tables, cfg: MartConfig = DEFAULT_MART) -> Tables:
 
 def mart_constraint_violations(tables: Tables, cfg: MartConfig = DEFAULT_MART) -> DataFrame:
     """One row per declared mart constraint with its violation count."""
-    parts = []
-    for t, cols in MART_KEYS.items():
-        v = key_violations(tables[t], cols).agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("violations"))
-        parts.append(v.select(F.lit("mart").alias("layout"), F.lit(t).alias("table_name"),
-                              F.lit(cols[0]).alias("column_name"), F.lit("primary_key").alias("kind"), "violations"))
-    for t, limits in cfg.mart_lengths.items():
-        for col, n in limits.items():
-            v = length_violations(tables[t], {col: n}).agg(F.count(F.lit(1)).cast("long").alias("violations"))
-            parts.append(v.select(F.lit("mart").alias("layout"), F.lit(t).alias("table_name"),
-                                  F.lit(col).alias("column_name"), F.lit("max_length").alias("kind"), "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for t, key in MART_KEYS.items():
+        counts = constraint_counts(tables[t], key, limits=cfg.mart_lengths.get(t))
+        part = counts.select(F.lit("mart").alias("layout"), F.lit(t).alias("table_name"), "column_name", "kind", "violations")
+        out = part if out is None else out.unionByName(part)
     return out
 
 

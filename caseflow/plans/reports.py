@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from caseflow.config import DEFAULT_INTEGRATION, IntegrationConfig
 from caseflow.functions.codes import date_parts, offset_key
 from caseflow.functions.text import full_name, match_key, tidy, title_case
-from caseflow.operators.keys import number_rows
+from caseflow.operators.keys import assign_keys, distinct_values, number_rows
 from caseflow.operators.matching import lookup_table
 from caseflow.operators.quality import key_violations, orphans
 from caseflow.plans.mart import mart_dim_time
@@ -276,10 +276,9 @@ def days_to_close_quantiles(pl_reported_crime: DataFrame, accuracy: int = 10000)
 def extend_dim_time(pl_reported_crime: DataFrame, new_crimes: DataFrame) -> DataFrame:
     """Keep the existing time keys and give report times new after the merge the next keys."""
     existing = mart_dim_time(pl_reported_crime)
-    top = existing.agg(F.coalesce(F.max("time_key"), F.lit(0)).cast("long")).scalar()
-    new_times = new_crimes.where(F.col("date_reported").isNotNull()).select("date_reported").distinct()
+    new_times = distinct_values(new_crimes, "date_reported")
     fresh = new_times.join(existing, new_times["date_reported"] == existing["date_value"], "left_anti")
-    numbered = number_rows(fresh, ["date_reported"], "time_key", start=top + 1)
+    numbered = assign_keys(fresh, ["date_reported"], "time_key", existing)
     added = numbered.select(
         "time_key",
         F.col("date_reported").alias("date_value"),

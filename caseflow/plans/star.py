@@ -17,8 +17,9 @@ from caseflow.config import DEFAULT_MART, MartConfig
 from caseflow.functions.codes import date_parts
 from caseflow.functions.text import clean, title_case
 from caseflow.operators.keys import first_per_key, number_rows
-from caseflow.operators.matching import lookup_table
-from caseflow.operators.quality import key_violations, length_violations
+from caseflow.operators.matching import lookup_table, stored_lookup
+from caseflow.operators.parallel import run_all
+from caseflow.operators.quality import constraint_counts
 from caseflow.plans.mart import (
     crime_type_rule,
     station_rule,
@@ -104,23 +105,33 @@ def resolve_fact(
     dim_status: DataFrame,
     keyed_types: DataFrame,
 ) -> DataFrame:
-    """One chosen row per crime id with its four dimension keys (NULL when unresolved)."""
+    """One chosen row per crime id with its four dimension keys (NULL when unresolved).
+
+    The status map has at most one row per valid status, so it is always broadcast; types and
+    stations are while their measured size allows.  Only the report times, of which
+    there are nearly as many as crimes, need a shuffle of the fact.
+    """
     chosen = first_per_key(
         pl_reported_crime.where(F.col("reported_crime_id").isNotNull()),
         ["reported_crime_id"],
         FACT_ROW_ORDER,
         FACT_ROW_ORDER,
     )
+    small = run_all(
+        {
+            "station_key": lambda: stored_lookup(lookup_table(dim_station, "station_id", "station_key")),
+            "crime_type_key": lambda: stored_lookup(lookup_table(keyed_types, "crime_type_id", "crime_type_key")),
+        }
+    )
     maps = [
-        (lookup_table(dim_time, F.col("full_date"), "time_key", "_t_match"), "date_reported", "_t_match", "time_key"),
-        (lookup_table(dim_station, F.col("station_id"), "station_key", "_s_match"), "fk2_station_id", "_s_match", "station_key"),
-        (lookup_table(dim_status, F.col("status_name"), "status_key", "_st_match"), "crime_status", "_st_match", "status_key"),
-        (lookup_table(keyed_types, F.col("crime_type_id"), "crime_type_key", "_c_match"), "fk1_crime_type_id", "_c_match", "crime_type_key"),
+        ("crime_status", "status_key", F.broadcast(lookup_table(dim_status, "status_name", "status_key"))),
+        ("fk1_crime_type_id", "crime_type_key", small["crime_type_key"]),
+        ("fk2_station_id", "station_key", small["station_key"]),
+        ("date_reported", "time_key", lookup_table(dim_time, "full_date", "time_key")),
     ]
     out = chosen
-    for table, col, match, name in maps:
-        table = table.withColumnRenamed("_value", name)
-        out = out.join(table, out[col] == table[match], "left").drop(match)
+    for value, key, table in maps:
+        out = out.join(table, F.col(value) == F.col("_match"), "left").withColumnRenamed("_value", key).drop("_match")
     return out.select(F.col("reported_crime_id").alias("crime_id"), "station_key", "time_key", "status_key", "crime_type_key")
 
 
@@ -174,37 +185,15 @@ def build_star(master: Tables, cfg: MartConfig = DEFAULT_MART, mart_time: DataFr
     return Star(tables, rejects, resolved)
 
 
-def _constraint(table: str, column: str, kind: str, violations: DataFrame) -> DataFrame:
-    return violations.select(
-        F.lit("star").alias("layout"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.lit(kind).alias("kind"), F.col("violations").cast("long").alias("violations"),
-    )
-
-
 def star_constraint_violations(tables: Tables, cfg: MartConfig = DEFAULT_MART) -> DataFrame:
     """One row per declared star constraint with its violation count."""
-    parts = []
-    for t, k in STAR_KEYS.items():
-        v = key_violations(tables[t], [k]).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("violations"))
-        parts.append(_constraint(t, k, "primary_key", v))
-    not_null = [(t, k) for t, k in STAR_KEYS.items()] + [("fact_crime", c) for c in STAR_FOREIGN_KEYS]
-    for t, c in not_null:
-        v = tables[t].agg(F.count_if(F.col(c).isNull()).alias("violations"))
-        parts.append(_constraint(t, c, "not_null", v))
-    fact = tables["fact_crime"]
-    for c, (dim, key) in STAR_FOREIGN_KEYS.items():
-        parents = tables[dim].select(F.col(key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-        v = fact.where(F.col(c).isNotNull()).join(parents, fact[c] == parents["_pk"], "left_anti").agg(
-            F.count(F.lit(1)).alias("violations")
-        )
-        parts.append(_constraint("fact_crime", c, "foreign_key", v))
-    for t, limits in cfg.star_lengths.items():
-        for col, n in limits.items():
-            v = length_violations(tables[t], {col: n}).agg(F.count(F.lit(1)).alias("violations"))
-            parts.append(_constraint(t, col, "max_length", v))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    references = {c: (tables[dim], key) for c, (dim, key) in STAR_FOREIGN_KEYS.items()}
+    out = None
+    for t, key in STAR_KEYS.items():
+        own = references if t == "fact_crime" else {}
+        counts = constraint_counts(tables[t], key, [key, *own], cfg.star_lengths.get(t), own)
+        part = counts.select(F.lit("star").alias("layout"), F.lit(t).alias("table_name"), "column_name", "kind", "violations")
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -215,7 +204,6 @@ def case_report(tables: Tables, by: tuple[str, ...] = ("year", "region", "status
         fact.join(tables["dim_time"], "time_key")
         .join(tables["dim_station"], "station_key")
         .join(tables["dim_status"], "status_key")
-        .join(tables["dim_crimetype"], "crime_type_key")
     )
     return joined.groupBy(*by).agg(F.sum("number_of_cases").cast("long").alias("cases"))
 

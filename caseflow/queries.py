@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caseflow.config import DEFAULT_INTEGRATION, DEFAULT_MART, IntegrationConfig
 from caseflow.operators.keys import row_counts
 from caseflow.operators.parallel import run_all
-from caseflow.operators.publish import Published, publish, stage
+from caseflow.operators.publish import Published, make_current, new_version, publish, stage
 from caseflow.operators.quality import key_violations, length_violations, null_violations, orphans, split
 from caseflow.plans import integration as I
 from caseflow.plans import mart as M
@@ -133,9 +133,13 @@ def integration_skipped_crimes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def integration_run(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the source into the master; report each master table's size before and after."""
-    out = new_run_dir(spark, "integration_run")
-    _, report = I.integrate(spark, load_source(spark, root), load_master(spark, root), f"{out}/master")
+    """Merge the source into the master; report each master table's size before and after.
+
+    The merged tables become the current set of the standing ``master`` folder.
+    """
+    standing, version = standing_dir(spark, "master", root), new_version()
+    _, report = I.integrate(spark, load_source(spark, root), load_master(spark, root), f"{standing}/versions/{version}")
+    make_current(spark, standing, version)
     return report
 
 
@@ -208,8 +212,8 @@ def mart_dim_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_fact_round_robin(spark: SparkSession, root: str) -> DataFrame:
-    tables = M.build_mart(_master(spark, root, "pl_station", "pl_reported_crime", "pl_crime_type"))
-    return tables["fact_crime"]
+    master = _master(spark, root, "pl_station", "pl_reported_crime", "pl_crime_type")
+    return M.mart_fact_round_robin(master["pl_reported_crime"], **M.dimension_rows(master))
 
 
 def mart_review_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -282,19 +286,12 @@ def star_build(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("published", F.lit(result.published))
 
 
-def _published_star(spark: SparkSession, root: str) -> Tables:
-    """Star tables built from the given master and staged once, for the reports."""
-    star = S.build_star(_star_master(spark, root))
-    _, staged = stage(star.tables, new_run_dir(spark, "star"))
-    return staged
-
-
 def star_case_report(spark: SparkSession, root: str) -> DataFrame:
-    return S.case_report(_published_star(spark, root))
+    return S.case_report(S.build_star(_star_master(spark, root)).tables)
 
 
 def case_rollup_by_time(spark: SparkSession, root: str) -> DataFrame:
-    return S.case_rollup_by_time(_published_star(spark, root))
+    return S.case_rollup_by_time(S.build_star(_star_master(spark, root)).tables)
 
 
 def warehouse_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -333,13 +330,13 @@ def source_intake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    _, merged, _ = _integrated(spark, root, "master_key_violations")
-    return R.master_key_violations(merged)
+    out, _, _ = _integrated(spark, root, "master_key_violations")
+    return spark.read.parquet(f"{out}/master/review/master_key_violations.parquet")
 
 
 def master_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
-    _, merged, _ = _integrated(spark, root, "master_orphan_keys")
-    return R.master_orphan_keys(merged)
+    out, _, _ = _integrated(spark, root, "master_orphan_keys")
+    return spark.read.parquet(f"{out}/master/review/master_orphan_keys.parquet")
 
 
 def shared_station_names(spark: SparkSession, root: str) -> DataFrame:
@@ -456,14 +453,9 @@ def transform_crime_types(spark: SparkSession, root: str) -> DataFrame:
     return M.transform_crime_types(good)
 
 
-def _built_star(spark: SparkSession, root: str, job: str) -> Tables:
-    _, staged = stage(S.build_star(_star_master(spark, root)).tables, new_run_dir(spark, job))
-    return staged
-
-
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
     """Star key values that are NULL or shared, per table, on the star as built."""
-    star = _built_star(spark, root, "check_primary_key")
+    star = S.build_star(_star_master(spark, root)).tables
     parts = [
         key_violations(star[t], [k]).select(F.lit(t).alias("table_name"), F.col(k).alias("key_value"), "row_count")
         for t, k in S.STAR_KEYS.items()
@@ -473,13 +465,13 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of the star fact's mandatory columns."""
-    star = _built_star(spark, root, "check_not_null")
+    star = S.build_star(_star_master(spark, root)).tables
     return null_violations(star["fact_crime"], ["crime_id", *S.STAR_FOREIGN_KEYS])
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     """Fact key values with no dimension row, per foreign key."""
-    star = _built_star(spark, root, "check_foreign_key")
+    _, star = stage(S.build_star(_star_master(spark, root)).tables, new_run_dir(spark, "check_foreign_key"))
     parts = [
         orphans(star["fact_crime"], c, star[dim], key).select(F.lit(c).alias("column_name"), "value", "row_count")
         for c, (dim, key) in S.STAR_FOREIGN_KEYS.items()
@@ -489,7 +481,7 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_max_length(spark: SparkSession, root: str) -> DataFrame:
     """Star texts longer than their declared length, with the table and column."""
-    star = _built_star(spark, root, "check_max_length")
+    star = S.build_star(_star_master(spark, root)).tables
     parts = [
         length_violations(star[t], limits).select(F.lit(t).alias("table_name"), "column_name", "value")
         for t, limits in DEFAULT_MART.star_lengths.items()
@@ -499,8 +491,7 @@ def check_max_length(spark: SparkSession, root: str) -> DataFrame:
 
 def count_rows(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each mart dimension, computed in one job."""
-    tables = M.build_mart(_master(spark, root, "pl_station", "pl_reported_crime", "pl_crime_type"))
-    return row_counts({n: tables[n] for n in ("dim_time", "dim_station", "dim_crimetype")})
+    return row_counts(M.dimension_rows(_master(spark, root, "pl_station", "pl_reported_crime", "pl_crime_type")))
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_INTEGRATION, IntegrationConfig
+from caseflow.functions.codes import recode
 from caseflow.functions.text import match_key
 from caseflow.plans.integration import CrimeLookups, crimes_from
 from caseflow.sources.schemas import SCHEMAS
@@ -80,7 +81,7 @@ def stream_integrate_crimes(
 
 def normalised_status(c: str = "crime_status"):
     """CLOSED when the trimmed, upper-cased status is CLOSED, else OPEN (NULL included)."""
-    return F.when(match_key(c) == "CLOSED", F.lit("CLOSED")).otherwise(F.lit("OPEN"))
+    return recode(match_key(c), {"CLOSED": "CLOSED"}, "OPEN")
 
 
 def stream_daily_status_counts(
@@ -90,7 +91,7 @@ def stream_daily_status_counts(
 
     A stateful streaming aggregation without a watermark, so late rows still count.
     Each micro-batch writes the keys it changed to ``<out_path>/updates/batch_id=N``;
-    a replayed batch overwrites its own folder, so the update log stays exact.
+    a replayed batch adds the same counts to its folder again, which changes no result.
     ``latest_counts`` reads the newest count of every key.
     """
     counts = (
@@ -100,7 +101,7 @@ def stream_daily_status_counts(
     )
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/updates/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{out_path}/updates/batch_id={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("update")
