@@ -35,6 +35,12 @@ def integrate_areas(src_region: DataFrame, pl_area: DataFrame, cfg: IntegrationC
     )
 
 
+def new_offence_texts(src_offence: DataFrame, pl_crime_type: DataFrame) -> DataFrame:
+    """Distinct raw offence texts whose upper-trimmed form is no master crime type's."""
+    master_keys = pl_crime_type.select(match_key("crime_type_desc").alias("k"))
+    return new_rows(distinct_values(src_offence, "offence_type"), master_keys, [(match_key("offence_type"), F.col("k"))])
+
+
 def integrate_crime_types(
     src_offence: DataFrame, pl_crime_type: DataFrame, cfg: IntegrationConfig = DEFAULT_INTEGRATION
 ) -> DataFrame:
@@ -45,8 +51,8 @@ def integrate_crime_types(
     the raw text.  ``dedupe_batch`` merges variants with one key into one type;
     ``continue_keys`` numbers after the largest existing id instead.
     """
-    master_keys = pl_crime_type.select(match_key("crime_type_desc").alias("k"))
     if cfg.dedupe_batch:
+        master_keys = pl_crime_type.select(match_key("crime_type_desc").alias("k"))
         keyed = (
             src_offence.where(F.col("offence_type").isNotNull())
             .select(match_key("offence_type").alias("k"), "offence_type")
@@ -57,8 +63,7 @@ def integrate_crime_types(
         fresh = new_rows(keyed, master_keys, [(F.col("k"), F.col("k"))])
         order = [F.col("k")]
     else:
-        candidates = distinct_values(src_offence, "offence_type")
-        fresh = new_rows(candidates, master_keys, [(match_key("offence_type"), F.col("k"))])
+        fresh = new_offence_texts(src_offence, pl_crime_type)
         order = [F.col("offence_type")]
     if cfg.continue_keys:
         start = pl_crime_type.agg(F.coalesce(F.max("crime_type_id"), F.lit(0)).cast("long")).scalar() + 1

@@ -63,11 +63,11 @@ def star_dim_time(pl_reported_crime: DataFrame) -> DataFrame:
 
 
 def star_dim_station(pl_station: DataFrame, pl_area: DataFrame) -> DataFrame:
-    """Good stations keyed in (id, name) order; region is the lowest area name of the area id."""
+    """Good stations keyed in (id, name) order, then by area id; region is the lowest area name of the area id."""
     good = stage_stations(pl_station).where(station_rule())
     regions = lookup_table(pl_area, F.col("area_id"), "area_name", "_area")
     with_region = good.join(regions, good["fk1_area_id"] == regions["_area"], "left")
-    numbered = number_rows(with_region, ["station_id", "station_name"], "station_key")
+    numbered = number_rows(with_region, ["station_id", "station_name", F.col("fk1_area_id").asc_nulls_last()], "station_key")
     return numbered.select(
         "station_key", "station_id", title_case("station_name").alias("station_name"), F.col("_value").alias("region")
     )

@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import DEFAULT_INTEGRATION, DEFAULT_MART, IntegrationConfig
+from caseflow.functions.text import tidy
 from caseflow.operators.keys import row_counts
 from caseflow.operators.parallel import run_all
-from caseflow.operators.publish import Published, make_current, new_version, publish, stage
+from caseflow.operators.publish import Published, current_version, make_current, new_version, publish, read_published, stage
 from caseflow.operators.quality import key_violations, length_violations, null_violations, orphans, split
+from caseflow.plans import changes as H
 from caseflow.plans import integration as I
 from caseflow.plans import mart as M
 from caseflow.plans import reports as R
 from caseflow.plans import classifier as K
 from caseflow.plans import resolution as E
 from caseflow.plans import star as S
+from caseflow.plans import trends as T
 from caseflow.sources.schemas import MASTER_TABLES
 from caseflow.sources.tables import Tables, conform, load_master, load_source, read_table, snapshot
 from caseflow.sources.tables import append_rows as append_to
@@ -532,3 +535,119 @@ def late_crime_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def officer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return R.officer_entity_resolution(read_table(spark, root, "src_officer"))
+
+
+# ------------------------------------------------- before and after integration
+
+
+def crime_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Each source crime with the stages it reached on its way into the star."""
+    _, merged, _ = _integrated(spark, root, "crime_trace")
+    register = read_table(spark, root, "src_crime_register")
+    return H.crime_trace(register, load_master(spark, root), merged, S.build_star(merged).tables["fact_crime"])
+
+
+def case_report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The case report's groups before and after integration, with new and moved crimes."""
+    _, merged, _ = _integrated(spark, root, "case_report_changes")
+    return H.case_report_changes(S.build_star(_star_master(spark, root)).tables, S.build_star(merged).tables)
+
+
+def merged_crime_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Master crimes that the source has since changed; the updated master table is written beside them."""
+    run = new_run_dir(spark, "merged_crime_updates")
+    updates, updated = H.crime_updates(*_t(spark, root, "src_crime_register", "pl_reported_crime"))
+    snapshot(updated, f"{run}/pl_reported_crime.parquet")
+    return snapshot(updates, f"{run}/updates.parquet")
+
+
+def recovered_crime_links(spark: SparkSession, root: str) -> DataFrame:
+    """Officer and witness links that integration drops because the master knows the person under another id."""
+    _, merged, _ = _integrated(spark, root, "recovered_crime_links")
+    return H.recovered_crime_links(load_source(spark, root), load_master(spark, root), merged)
+
+
+def station_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """The star's station dimension refreshed after integration, with kept keys and new versions."""
+    regions, locations, areas, stations = _t(spark, root, "src_region", "src_location", "pl_area", "pl_station")
+    new_areas = I.merge_new(areas, I.integrate_areas(regions, areas))
+    new_stations = I.merge_new(stations, I.integrate_stations(locations, stations))
+    return H.station_history(S.star_dim_station(stations, areas), S.star_dim_station(new_stations, new_areas))
+
+
+def officer_caseload_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return T.officer_caseload_peaks(integrate_work_allocations(spark, root))
+
+
+def region_month_trend(spark: SparkSession, root: str) -> DataFrame:
+    return T.region_month_trend(S.build_star(_star_master(spark, root)).tables)
+
+
+def crime_types_with_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """New crime types without misspellings of existing ones.
+
+    Writes the master crime types with the new ones appended, and the crimes whose type
+    changes because their text is now recognised, with the type each would have had.
+    """
+    run = new_run_dir(spark, "crime_types_with_classifier")
+    offences, types = _t(spark, root, "src_offence", "pl_crime_type")
+    found = snapshot(K.crime_types_without_misspellings(offences, types), f"{run}/offence_types.parquet")
+    added = found.where("is_new").select("crime_type_id", tidy("offence_type").alias("crime_type_desc"))
+    snapshot(I.merge_new(types, added), f"{run}/pl_crime_type.parquet")
+    unaided = I.merge_new(types, I.integrate_crime_types(offences, types))
+    known = found.where("not is_new").select("offence_type", F.col("crime_type_id").alias("new_type_id"))
+    would_be = I.crime_type_map(offences.join(known, "offence_type", "left_semi"), unaided)
+    changed = would_be.join(known, "offence_type").select("crime_id", "offence_type", F.col("fk1_crime_type_id").alias("old_type_id"), "new_type_id")
+    snapshot(changed.distinct(), f"{run}/changed_crimes.parquet")
+    return found
+
+
+def mart_releases(spark: SparkSession, root: str) -> DataFrame:
+    """The mart published before and after integration in one place, and what readers find after each release."""
+    place = new_run_dir(spark, "mart_releases")
+    master = load_master(spark, root)
+    merged, _ = I.integrate(spark, load_source(spark, root), master, f"{place}/master")
+    reports = []
+    for release, tables in enumerate((master, merged), start=1):
+        done = _publish_mart(M.build_mart(tables), place).published
+        if current_version(spark, place) is None:
+            counts = spark.createDataFrame([(t, None) for t in M.MART_TABLES], "table_name string, row_count bigint")
+        else:
+            counts = row_counts({t: read_published(spark, place, t) for t in M.MART_TABLES})
+        reports.append(counts.select(F.lit(release).cast("long").alias("release"), "table_name", "row_count", F.lit(done).alias("published")))
+    return _union(reports)
+
+
+#: Each delivery of the crime register holds the crimes reported before a date; the last holds all.
+DELIVERY_ENDS = ("2021-01-01", "2023-01-01", None)
+
+
+def master_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Integrate growing extracts of the crime register, each run from the master that the last one left.
+
+    The current master stands in one folder and is replaced when a delivery is complete, so a
+    stopped job goes on after the last complete delivery.  After the last one, the next call starts anew.
+    """
+    place = standing_dir(spark, "deliveries", root)
+    source = load_source(spark, root)
+
+    def delivered() -> int:
+        if current_version(spark, place) is None:
+            return 0
+        return read_published(spark, place, "deliveries").agg(F.max("delivery")).first()[0]
+
+    begin = delivered() % len(DELIVERY_ENDS)
+    for number, end in enumerate(DELIVERY_ENDS[begin:], start=begin + 1):
+        master, history = load_master(spark, root), None
+        if number > 1:
+            master = load_master(spark, f"{place}/versions/{current_version(spark, place)}")
+            history = read_published(spark, place, "deliveries")
+        register = source["src_crime_register"]
+        extract = register if end is None else register.where(F.col("reported_date") < F.lit(end).cast("timestamp_ntz"))
+        version = new_version()
+        _, report = I.integrate(spark, {**source, "src_crime_register": extract}, master, f"{place}/versions/{version}")
+        report = report.select(F.lit(number).cast("long").alias("delivery"), "*")
+        report = report if history is None else history.unionByName(report)
+        report.write.parquet(f"{place}/versions/{version}/deliveries.parquet")
+        make_current(spark, place, version)
+    return read_published(spark, place, "deliveries")
