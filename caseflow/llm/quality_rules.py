@@ -51,29 +51,38 @@ MEASURES = (
 )
 
 
+#: Binary logarithms of the document lengths in tokens at which ``Band.entropy`` is given.
+LENGTHS = (0, 4, 6, 7, 8, 9, 10, 11, 12)
+
+
 @dataclass(frozen=True)
 class Band:
     """What a script's documents may measure.
 
-    ``entropy_share`` is the least token entropy as a share of the most that the
-    document's length and the vocabulary's common tokens allow, which is
-    ``log2(min(n_tokens, 1024))``.
+    ``entropy`` is the least token entropy in bits of documents with ``2 ** LENGTHS`` tokens;
+    between two lengths it follows the logarithm, and beyond the last it stays.
     """
 
     chars_per_token: tuple[float, float]
     byte_share: float
-    entropy_share: float
+    entropy: tuple[float, ...]
+
 
+def _share(share: float) -> tuple[float, ...]:
+    """A share of the most entropy that a length and the vocabulary's common tokens allow."""
+    return tuple(share * min(length, 10) for length in LENGTHS)
 
-#: Latin bands hold for English, French, German and Spanish.  Scripts that the vocabulary
-#: covers thinly use about a token per character and many raw bytes.
+
+#: Latin bands hold for English, French, German and Spanish.  Their least entropy lies just below
+#: that of clean text of the same length in any of the four, as short texts vary less in tokens.
+#: Scripts that the vocabulary covers thinly use about a token per character and many raw bytes.
 BANDS = {
-    "latin": Band((1.4, 12.0), 0.10, 0.62),
-    "greek": Band((0.5, 8.0), 0.30, 0.4),
-    "cyrillic": Band((0.8, 10.0), 0.20, 0.4),
-    "semitic": Band((0.4, 8.0), 0.50, 0.3),
-    "indic": Band((0.25, 8.0), 0.95, 0.2),
-    "east_asian": Band((0.25, 8.0), 0.95, 0.2),
+    "latin": Band((1.6, 7.0), 0.05, (0.0, 3.5, 5.1, 5.55, 5.9, 6.15, 6.35, 6.5, 6.6)),
+    "greek": Band((0.5, 8.0), 0.30, _share(0.4)),
+    "cyrillic": Band((0.8, 10.0), 0.20, _share(0.4)),
+    "semitic": Band((0.4, 8.0), 0.50, _share(0.3)),
+    "indic": Band((0.25, 8.0), 0.95, _share(0.2)),
+    "east_asian": Band((0.25, 8.0), 0.95, _share(0.2)),
 }
 
 
@@ -193,17 +202,25 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
 
 
+def _least_entropy(n_tokens: Column, entropy: tuple[float, ...]) -> Column:
+    length = F.log2(F.greatest(n_tokens, F.lit(2)))
+    least = F.lit(entropy[-1])
+    for k in reversed(range(len(LENGTHS) - 1)):
+        slope = (entropy[k + 1] - entropy[k]) / (LENGTHS[k + 1] - LENGTHS[k])
+        least = F.when(length < LENGTHS[k + 1], entropy[k] + slope * (length - LENGTHS[k])).otherwise(least)
+    return least
+
+
 def within_bands(m: Column, bands: dict[str, Band] = BANDS) -> Column:
     """Whether all token figures lie within the bands of the document's script."""
     fits = F.lit(False)
     per_token = m["word_chars"] / F.greatest(m["n_tokens"], F.lit(1))
-    most = F.log2(F.least(F.greatest(m["n_tokens"], F.lit(2)), F.lit(1024)))
     for script, band in bands.items():
         fits = fits | (
             (m["script"] == script)
             & per_token.between(*band.chars_per_token)
             & (m["byte_share"] <= band.byte_share)
-            & (m["token_entropy"] >= band.entropy_share * most)
+            & (m["token_entropy"] >= _least_entropy(m["n_tokens"], band.entropy))
         )
     return fits
 

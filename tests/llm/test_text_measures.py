@@ -124,6 +124,15 @@ def test_quality_counts_and_verdicts(spark):
     assert good.columns == table.columns and {r.doc_id for r in good.collect()} == {i for i, r in rows.items() if r.kept}
 
 
+@needs_tokenizers
+def test_junk_of_any_length_goes_and_clean_documents_stay(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
+    report = quality_rules.quality_report(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    rows = report.where("not base_failed").join(labels, "doc_id").select("quality", "kept").collect()
+    kept = {y: [r.kept for r in rows if r.quality == y] for y in (0, 1)}
+    assert np.mean(kept[1]) > 0.98 and np.mean(kept[0]) < 0.15
+
+
 def labelled(marked, seed):
     """Sentences made up for the test; label 1 holds some of the ``marked`` words."""
     rng = random.Random(seed)
