@@ -21,13 +21,18 @@ from caseflow.llm.text import stored
 
 REACH = 200
 _SET = r"""["']?\x20*[:=]\x20*["']?"""
+_ASSIGNED = "(?:password|passwd|secret|token|api_?key)"
+#: A name may follow a prefix such as ``DB_``.
+_NAME = "(?<![A-Za-z0-9])"
+#: The value is too short to stand for itself.
+_SHORT = rf"(?!{_SET}[A-Za-z0-9+/_.=-]{{8}})"
 #: Kind, what it contributes to a credential, whether it is weak, pattern, and least length of group 1.
 PARTS = (
-    ("assign", "secret", False, rf"(?i:password|passwd|secret|token|api_?key){_SET}([A-Za-z0-9+/_.=-]+)", 8),
+    ("assign", "secret", False, rf"(?i:{_ASSIGNED}){_SET}([A-Za-z0-9+/_.=-]+)", 8),
     ("access", "identifier", False, r"(AKIA[A-Z0-9]+)", 16),
     ("hex", "secret", False, r"([0-9a-f]+)", 32),
-    ("weak_secret", "secret", True, rf"(?i:\b(?:pass|passphrase|pwd|pin|auth|credential|secret_?key)){_SET}([A-Za-z0-9+/_.=!@#$%-]+)", 4),
-    ("identifier", "identifier", True, rf"(?i:\b(?:user|username|login|account|client_?id|access_?key_?id|email)){_SET}([A-Za-z0-9@_.-]+)", 3),
+    ("weak_secret", "secret", True, rf"(?i:{_NAME}(?:pass|passphrase|pwd|pin|auth|credential|secret_?(?:access_?)?key|{_ASSIGNED}{_SHORT})){_SET}([A-Za-z0-9+/_.=!@#$%-]+)", 4),
+    ("identifier", "identifier", True, rf"(?i:{_NAME}(?:user|user_?name|login|account|client_?id|access_?key_?id|email)){_SET}([A-Za-z0-9@_.-]+)", 3),
     ("endpoint", "endpoint", True, r"(\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9@:_.-]+)", 8),
 )
 BASE_KINDS = tuple(kind for kind, _, weak, _, _ in PARTS if not weak)
