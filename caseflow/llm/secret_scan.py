@@ -6,8 +6,9 @@ harmless alone: an account name, a short password, the address of a service.  Su
 are reported only when a complementary part lies within ``REACH`` characters: an identifier or
 an endpoint next to a secret, a weak secret next to an identifier or an endpoint.
 
-The link is an interval join within each document on cells of ``REACH`` characters, so that a
-document with very many parts is compared cell by cell.  Everything runs on Spark's own text
+The distance counts from the end of the earlier part to the start of the later one.  The link is
+an interval join within each document on all cells of ``REACH`` characters that a part touches, so
+that a document with very many parts is compared cell by cell.  Everything runs on Spark's own text
 functions.  Positions come from the lengths of the text between matches; only matches and
 these lengths leave the scan.
 """
@@ -74,13 +75,13 @@ def credential_parts(docs: DataFrame, text_col: str, keys: list[Column]) -> tupl
 
 def _linked(spans: DataFrame) -> DataFrame:
     """The strong parts, and the weak parts that have a complementary part within reach."""
-    cell = F.floor(F.col("start") / REACH)
+    first, last = F.floor(F.col("start") / REACH), F.floor(F.col("end") / REACH)
     needs = F.create_map(*[x for role, others in _COMPLEMENTS.items() for x in (F.lit(role), F.array(*map(F.lit, others)))])
-    weak = spans.where("weak").select("*", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"), needs[F.col("role")].alias("needs"))
+    weak = spans.where("weak").select("*", F.explode(F.sequence(first - 1, last + 1)).alias("cell"), needs[F.col("role")].alias("needs"))
     weak = weak.select("*", F.explode("needs").alias("need"))
-    others = spans.select(F.col("row").alias("o_row"), F.col("role").alias("o_role"), F.col("start").alias("o_start"), cell.alias("o_cell"))
+    others = spans.select(*[F.col(c).alias(f"o_{c}") for c in ("row", "role", "start", "end")], F.explode(F.sequence(first, last)).alias("o_cell"))
     near = (F.col("row") == F.col("o_row")) & (F.col("cell") == F.col("o_cell")) & (F.col("need") == F.col("o_role")) & (
-        F.abs(F.col("start") - F.col("o_start")) <= REACH)
+        F.greatest(F.col("start") - F.col("o_end"), F.col("o_start") - F.col("end")) <= REACH)
     columns = ["row", "kind", "start", "end"]
     return spans.where("not weak").select(columns).union(weak.join(others, near, "left_semi").select(columns).distinct())
 
