@@ -5,14 +5,16 @@ Other identifiers, such as customer or insurance numbers, do not, but they stand
 contexts.  The formatted entities serve as seeds:
 
 1. each entity, and each other token with at least three digits, is an instance; the two
-   words before it are a pattern;
-2. Spark scores the graph of patterns and instances: a pattern is as reliable as the share of
-   its instances that are reliable, an instance as reliable as its best pattern, seeds fully;
-   a few rounds carry trust from the seeds to new instances and on to other patterns;
-3. the instances of high-confidence patterns are reported as kind ``id``.
+   words before it are a pattern, and so is the last word alone;
+2. patterns that mostly stand before ordinary words, such as "of the", are left out;
+3. Spark scores the graph of patterns and instances: trusted instances speak for a pattern,
+   dates, amounts and versions against it, and unknown identifiers neither way; an instance is
+   as reliable as its best pattern, seeds fully; a few rounds carry trust from the seeds to new
+   instances and on to other patterns;
+4. the instances of high-confidence patterns are reported as kind ``id``.
 
 A pattern needs ``LEAST_SEEDS`` different trusted instances, so copies of one text do not make
-a pattern reliable.  Texts are scanned once; only instances leave the scan.
+a pattern reliable.
 """
 
 from __future__ import annotations
@@ -30,6 +32,13 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 LEAST_SEEDS = 5
 LEAST_CONFIDENCE = 0.8
+#: Least share of a pattern's occurrences that an instance follows.
+LEAST_SHARE = 0.1
+#: Dates, times, versions and amounts.
+ORDINARY = (
+    r"^(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|v?[0-9]{1,3}(?:[.:/][0-9]{1,3})+"
+    r"|[$€£]?[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]+[.,][0-9]{1,2}|[$€£][0-9.,]+|[0-9.,]+[%$€£])$"
+)
 
 # The possessive forms (++) match the same spans as plain ones here, but never step back.
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -115,18 +124,38 @@ def _mentions(text: str | None) -> list[dict]:
     ]
 
 
-def reliable_patterns(mentions: DataFrame) -> DataFrame:
-    """Patterns (column ``pattern``) whose instances are identifiers with high confidence."""
+def _patterns(context: Column) -> Column:
+    return F.array_distinct(F.array(context, F.substring_index(context, " ", -1)))
+
+
+def _telling(mentions: DataFrame, texts: DataFrame) -> DataFrame:
+    """Patterns with enough instances that do not mostly stand before ordinary words."""
+    counts = mentions.groupBy("pattern").agg(F.count(F.lit(1)).alias("followed"), F.approx_count_distinct("instance").alias("n"))
+    counts = stored(counts.where(F.col("n") >= LEAST_SEEDS - 1).select("pattern", "followed"))
+    words = F.split(F.regexp_replace(F.lower("text"), "[0-9]", "0"), r"\s+")
+    both = F.transform(F.array(words), lambda w: F.concat(w, F.transform(w, lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1)))))[0]
+    seen = texts.select(F.explode(both).alias("pattern")).join(counts, "pattern", "left_semi").groupBy("pattern").agg(F.count(F.lit(1)).alias("seen"))
+    return counts.join(seen, "pattern", "left").where(F.col("followed") >= LEAST_SHARE * F.coalesce("seen", F.lit(0))).select("pattern")
+
+
+def reliable_patterns(mentions: DataFrame, texts: DataFrame) -> DataFrame:
+    """Patterns (column ``pattern``) whose instances are identifiers with high confidence.
+
+    ``texts`` (column ``text``) are the texts of the mentions.
+    """
+    mentions = mentions.where("pattern is not null").select("kind", "instance", F.explode(_patterns(F.col("pattern"))).alias("pattern"))
     seed = F.max((F.col("kind") != "id").cast("double")).alias("seed")
-    edges = mentions.where("pattern is not null").groupBy("pattern", "instance").agg(seed).withColumn("trust", F.col("seed"))
-    edges = stored(edges)
+    edges = mentions.join(stored(_telling(mentions, texts)), "pattern", "left_semi").groupBy("pattern", "instance").agg(seed)
+    against = ((F.col("seed") == 0) & F.col("instance").rlike(ORDINARY)).cast("double")
+    edges = stored(edges.withColumn("against", against).withColumn("trust", F.col("seed")))
     for _ in range(ROUNDS):
-        confidence = F.sum("trust") / (F.count(F.lit(1)) + 1)
+        confidence = F.sum("trust") / (F.sum(F.greatest("seed", F.ceil("trust"), "against")) + 1)
         patterns = edges.groupBy("pattern").agg(confidence.alias("confidence"), F.sum("trust").alias("support"))
         patterns = patterns.where((F.col("confidence") >= LEAST_CONFIDENCE) & (F.col("support") >= LEAST_SEEDS))
         instances = edges.join(patterns, "pattern").groupBy("instance").agg(F.max("confidence").alias("best"))
         edges = edges.join(instances, "instance", "left").select(
-            "pattern", "instance", "seed", F.greatest("seed", F.coalesce("best", F.lit(0.0))).alias("trust"))
+            "pattern", "instance", "seed", "against",
+            F.when(F.col("against") > 0, 0.0).otherwise(F.greatest("seed", F.coalesce("best", F.lit(0.0)))).alias("trust"))
     return patterns.select("pattern")
 
 
@@ -140,8 +169,9 @@ def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
     scan = text_udf(lambda texts: pa.array([_mentions(t.as_py()) for t in texts], _ARROW), f"array<struct<{_MENTION}>>")
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), scan(text_col).alias("mentions")))
     mentions = rows.select("row", F.inline("mentions"))
-    patterns = stored(reliable_patterns(mentions))
-    discovered = mentions.where("kind = 'id'").join(patterns, "pattern", "left_semi").select("row", "kind", "start", "end")
+    patterns = stored(reliable_patterns(mentions, docs.select(F.col(text_col).alias("text"))))
+    unknown = mentions.where("kind = 'id' and pattern is not null").select("row", "kind", "start", "end", F.explode(_patterns(F.col("pattern"))).alias("pattern"))
+    discovered = unknown.join(patterns, "pattern", "left_semi").select("row", "kind", "start", "end").distinct()
     found = discovered.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("discovered"))
     base = F.filter("mentions", lambda m: m["kind"] != "id")
     span = lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])

@@ -97,6 +97,19 @@ def test_unseen_identifiers_are_found_by_context(spark):
     assert personal_data.personal_data_report(table.limit(0)).count() == 0
 
 
+def test_many_unseen_identifiers_do_not_spoil_their_context(spark):
+    # All numbers here are made up for the test.
+    verbs = ["call", "try", "use", "dial", "ring", "keep"]
+    docs = [(i, f"{verbs[i % 6]} phone: +44 20 7946 {1000 + i} at the door") for i in range(12)]
+    docs += [(100 + i, f"{verbs[i % 5]}{i} phone: 0207-946-{2000 + i} at the door") for i in range(40)]
+    docs += [(200 + i, f"walk to the +44 20 7946 {3000 + i} or the part 55-{10000 + i} of the house and the road to the sea by the mill" + " of the" * 20) for i in range(8)]
+    docs += [(300, "look at the 77-123456 now")]
+    docs += [(400 + i, f"total sum +44 20 7946 {4000 + i}") for i in range(6)] + [(500 + i, f"total sum {i + 1},250.00") for i in range(9)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = personal_data.personal_data_report(table).collect()
+    assert {r.doc_id for r in rows if "id:" in r.spans} == set(range(100, 140))
+
+
 def plain_counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
