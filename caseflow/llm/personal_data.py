@@ -34,6 +34,7 @@ LEAST_SEEDS = 5
 LEAST_CONFIDENCE = 0.8
 #: Least share of a pattern's occurrences that an instance follows.
 LEAST_SHARE = 0.1
+BROADCAST_PATTERNS = 500_000
 #: Dates, times, versions and amounts.
 ORDINARY = (
     r"^(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|v?[0-9]{1,3}(?:[.:/][0-9]{1,3})+"
@@ -134,7 +135,10 @@ def _telling(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     counts = stored(counts.where(F.col("n") >= LEAST_SEEDS - 1).select("pattern", "followed"))
     words = F.split(F.regexp_replace(F.lower("text"), "[0-9]", "0"), r"\s+")
     both = F.transform(F.array(words), lambda w: F.concat(w, F.transform(w, lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1)))))[0]
-    seen = texts.select(F.explode(both).alias("pattern")).join(counts, "pattern", "left_semi").groupBy("pattern").agg(F.count(F.lit(1)).alias("seen"))
+    seen = texts.select(F.explode(both).alias("pattern"))
+    if counts.count() <= BROADCAST_PATTERNS:  # so that no words are shuffled
+        seen = seen.join(F.broadcast(counts), "pattern", "left_semi")
+    seen = seen.groupBy("pattern").agg(F.count(F.lit(1)).alias("seen"))
     return counts.join(seen, "pattern", "left").where(F.col("followed") >= LEAST_SHARE * F.coalesce("seen", F.lit(0))).select("pattern")
 
 
