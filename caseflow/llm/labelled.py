@@ -17,7 +17,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, docs_per
 
     ``docs`` has ``doc_id`` and ``text``; ids are drawn by their hash, so the same tables give
     the same sample.  The weights restore the share that each label has in ``labels``.
-    Texts beyond ``SAMPLE_CHARS`` in all are left out, whole texts at a time.
+    A text that would exceed ``SAMPLE_CHARS`` in all is left out; shorter ones after it still count.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label_col).alias("label"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -27,9 +27,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, docs_per
         drawn = part if drawn is None else drawn.union(part)
     texts = docs.join(F.broadcast(drawn), "doc_id").select("doc_id", "label", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id"])
     sizes = texts.select("doc_id", F.length("text").alias("n")).orderBy(F.xxhash64("doc_id")).collect()
-    total = np.cumsum([r["n"] for r in sizes])
-    if len(total) and total[-1] > SAMPLE_CHARS:
-        fits = [r["doc_id"] for r, upto in zip(sizes, total) if upto <= SAMPLE_CHARS]
+    total, fits = 0, []
+    for r in sizes:
+        if total + r["n"] <= SAMPLE_CHARS:
+            total += r["n"]
+            fits.append(r["doc_id"])
+    if len(fits) < len(sizes):
         texts = texts.where(F.col("doc_id").isin(fits))
     table = texts.toArrow()
     table = table.take(np.argsort(table["doc_id"].to_numpy()))

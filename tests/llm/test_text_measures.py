@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caseflow.llm import bpe, personal_data, quality_classifier, quality_rules, toxicity
+from caseflow.llm import bpe, labelled as samples, personal_data, quality_classifier, quality_rules, toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -175,3 +175,11 @@ def test_quality_trees_on_held_out_texts():
     assert ((model.score(x[700:]) >= 0.5) == label[700:]).mean() > 0.97
     assert len(model.score(quality_classifier.statistics(pa.array([None, "", "\n"])))) == 3
     assert quality_classifier.fit(x[:0], label[:0], np.ones(0)).score(x[:2]).tolist() == [0.5, 0.5]
+
+
+def test_one_huge_text_leaves_the_rest_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(samples, "SAMPLE_CHARS", 1000)
+    for huge in range(3):
+        docs = spark.createDataFrame([(i, "x" * (2000 if i == huge else 10)) for i in range(20)], "doc_id long, text string")
+        texts, label, _ = samples.labelled_sample(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as y"), "y")
+        assert len(texts) == len(label) == 19
