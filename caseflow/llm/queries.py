@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import (
-    bpe, decontamination, jaccard_join, line_dedup, personal_data, quality_classifier, quality_rules, secret_scan, sharding, toxicity,
+    bpe, decontamination, jaccard_join, line_dedup, packing, periodic_runs, personal_data, quality_classifier, quality_rules, secret_scan, sharding, source_divergence,
+    toxicity,
 )
 from caseflow.llm.labelled import labelled_sample
 from caseflow.llm.text import read_table, text_udf
@@ -109,3 +110,25 @@ def quality_verdicts(spark: SparkSession, root: str, tokenizers: str | None = No
     report = quality_rules.quality_report(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return report.select(*first, *[c for c in report.columns if c not in first])
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Every document's passages that repeat back to back: their number, the strongest, and digests of all of them and of the text without them."""
+    report = periodic_runs.repetition_report(docs).withColumn("top", periodic_runs.strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return report.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's pieces with their places in training sequences of at most 1024 tokens."""
+    pieces = packing.document_pieces(read_table(spark, root, "documents"), tokenizers or os.environ["TOKENIZER_DIR"])
+    return packing.pack(pieces)
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's wording is from every other source of its language, and its 200 most typical terms."""
+    return source_divergence.divergence_report(read_table(spark, root, "documents"))

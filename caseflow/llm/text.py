@@ -67,8 +67,8 @@ def begin(operator: str) -> None:
         _running = operator
 
 
-def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
-    """An Arrow function of a text column, fed with batches of a few megabytes.
+def bound_batches() -> None:
+    """Let the session send texts to Python in batches of a few megabytes.
 
     Spark's default batch of 10,000 rows would tie a task's memory to the length of the texts.
     A batch size that the session already sets is left alone.
@@ -76,6 +76,11 @@ def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable
     spark = SparkSession.getActiveSession()
     if spark is not None and spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(BATCH_BYTES))
+
+
+def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+    """An Arrow function of a text column, fed with batches of a few megabytes (see ``bound_batches``)."""
+    bound_batches()
     operator = f"{function.__module__}.{function.__qualname__}"
 
     def run(texts: pa.Array) -> pa.Array:
