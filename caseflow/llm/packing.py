@@ -15,6 +15,7 @@ place in the plan by its number.  So all documents share one packing, without bl
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from dataclasses import dataclass
 from pathlib import Path
@@ -29,8 +30,11 @@ from tokenizers import Tokenizer
 from caseflow.llm.text import stored, text_udf, worker_cache
 from caseflow.operators.keys import number_rows
 
-#: How the vocabulary's pre-tokeniser splits text.
+#: How the vocabulary's pre-tokeniser splits text.  The look-ahead concerns white space of several
+#: characters only; texts without any are split quicker by the pattern without it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+QUICK_SPLIT = SPLIT.replace(r"|\s+(?!\S)", "")
+WIDE_SPACE = re.compile(r"\s\s")
 SPECIAL = {"<|endoftext|>": 50256}
 
 
@@ -48,13 +52,13 @@ class Capacity:
 def _encoder(ranked: bytes, definition: bytes):
     """A function from text to token ids, equal to the ``tokenizers`` library's."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranked.splitlines())}
-    quick = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    quick, general = (tiktoken.Encoding("byte_bpe", pat_str=p, mergeable_ranks=ranks, special_tokens=SPECIAL) for p in (QUICK_SPLIT, SPLIT))
     thorough = Tokenizer.from_buffer(definition)
 
     def encode(text: str) -> np.ndarray:
         try:
-            return quick.encode_to_numpy(text, allowed_special="all")
-        except ValueError:  # white space too long for the quick library's pattern search
+            return (general if WIDE_SPACE.search(text) else quick).encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # white space too long for a pattern search with look-ahead
             return np.array(thorough.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
