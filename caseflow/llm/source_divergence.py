@@ -14,7 +14,9 @@ sources starts from the value it would have if both lacked every term, and terms
   sources and adds each correction to one array with a place for every peer.  No pair of entries
   leaves the task, only the sums do.
 
-The index is dealt to tasks in blocks of terms, whose number grows with the index.
+The index is a stored table with one row for each term.  Tasks take it in batches, so neither a
+term nor a source gathers in one task.  Sources are numbered on the driver, which also keeps their
+word totals; the report itself has a row for every pair of them, a far larger table.
 All arithmetic is on 64-bit integers and exact, for up to 10 ** 14 words in a language.
 """
 
@@ -24,124 +26,137 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm.text import bound_batches, byte_table, chunks, mix, runs, span_hashes, stored
+from caseflow.llm.text import Chunk, bound_batches, byte_table, chunks, mix, runs, span_hashes
+from caseflow.sources.tables import snapshot
+from caseflow.sources.workspace import new_run_dir
 
 #: ASCII letters and all characters beyond ASCII.
 TERM_BYTES = byte_table((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
-#: Entries of the term index in one block, and counts that a task gathers before it passes them on.
-BLOCK_ENTRIES = 1 << 20
+#: Counts that a task gathers before it passes them on.
 HELD_COUNTS = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
-_COUNTS = "lang string, source string, term string, count long, docs long"
+_KEY = ["lang", "term", "number"]
 
 
-def _chunk_counts(lang: pa.Array, source: pa.Array, group: np.ndarray, chunk) -> pa.Table:
-    """Occurrences and documents of each term in each group of one chunk's texts."""
+def _chunk_counts(number: np.ndarray, lang: np.ndarray, chunk: Chunk) -> pa.Table:
+    """Occurrences and documents of each term in each source of one chunk's texts."""
     data = _LOWER[chunk.data]
     words = runs(TERM_BYTES[data], chunk.offsets)
     text_of = words.text_of()
-    own = group[text_of]
-    keys = mix(span_hashes(data, words.starts, words.ends) + own.astype(np.uint64))
+    keys = mix(span_hashes(data, words.starts, words.ends) + number[text_of].astype(np.uint64))
     _, first, which, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    holders = np.unique(which * len(chunk) + text_of) // max(len(chunk), 1)
+    holders = np.unique(which * len(chunk) + text_of) // len(chunk)
     sizes = (words.ends - words.starts)[first]
     ends = np.append(0, np.cumsum(sizes))
     letters = data[np.repeat(words.starts[first] - ends[:-1], sizes) + np.arange(ends[-1])]
     terms = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters.tobytes()))
-    rows = pa.array(own[first])
-    docs = np.bincount(holders, minlength=len(first))
-    return pa.table({"lang": lang.take(rows), "source": source.take(rows), "term": terms.cast(pa.string()), "count": count.astype(np.int64), "docs": docs.astype(np.int64)})
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.Table] = []
-
-    def merged() -> pa.Table:
-        table = pa.concat_tables(held).group_by(["lang", "source", "term"]).aggregate([("count", "sum"), ("docs", "sum")])
-        return table.select(["lang", "source", "term", "count_sum", "docs_sum"]).rename_columns(["lang", "source", "term", "count", "docs"])
-
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        lang, source = (table[c].combine_chunks().cast(pa.string()) for c in ("lang", "source"))
-        pairs = pa.StructArray.from_arrays([lang.dictionary_encode().indices, source.dictionary_encode().indices], ["l", "s"])
-        one, two = (pairs.field(i).to_numpy().astype(np.int64) for i in range(2))
-        _, first, group = np.unique(one * (1 << 32) + two, return_index=True, return_inverse=True)
-        lang, source, done = lang.take(pa.array(first)), source.take(pa.array(first)), 0
-        for chunk in chunks(table["text"].combine_chunks()):
-            held.append(_chunk_counts(lang, source, group[done : done + len(chunk)], chunk))
-            done += len(chunk)
-        if sum(map(len, held)) > HELD_COUNTS:
-            held = [merged()]
-            if len(held[0]) > HELD_COUNTS // 2:
-                yield from held.pop().to_batches()
-    if held:
-        yield from merged().to_batches()
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Rows (lang, source, term, count, docs): occurrences of each term and the documents that hold it.
-
-    ``docs`` has the text columns ``lang``, ``source`` and ``text``, without NULLs in the first two.
+    owner = text_of[first]
+    columns = {"lang": lang[owner], "term": terms.cast(pa.string()), "number": number[owner], "count": count, "docs": np.bincount(holders, minlength=len(first))}
+    return pa.table(columns)
+
+
+def term_index(docs: DataFrame, sources: list[tuple[str, str]]) -> DataFrame:
+    """Rows (lang, term, total, held) of the terms in at least three documents of a language.
+
+    ``docs`` has ``lang``, ``source`` and ``text`` without NULLs; ``sources`` lists the pairs of the first
+    two in order.  ``lang`` is the number of the language's first source, ``held`` the
+    occurrences in each source that has any, ``total`` their sum.
     """
+    numbers = {pair: i for i, pair in enumerate(sources)}
+    firsts = _first_of_language(sources)
+
+    def merged(held: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(held).group_by(_KEY).aggregate([("count", "sum"), ("docs", "sum")])
+        return sums.select([*_KEY, "count_sum", "docs_sum"]).rename_columns([*_KEY, "count", "docs"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            number = np.fromiter(map(numbers.__getitem__, zip(batch["lang"].to_pylist(), batch["source"].to_pylist())), np.int64, len(batch))
+            done = 0
+            for chunk in chunks(batch["text"]):
+                own = number[done : done + len(chunk)]
+                held.append(_chunk_counts(own, firsts[own], chunk))
+                done += len(chunk)
+            if sum(map(len, held)) > HELD_COUNTS:
+                held = [merged(held)]
+                if len(held[0]) > HELD_COUNTS // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from merged(held).to_batches()
+
     bound_batches()
-    counts = docs.select("lang", "source", "text").mapInArrow(_count_terms, _COUNTS)
-    return counts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    counts = docs.select("lang", "source", "text").mapInArrow(count, "lang long, term string, number long, count long, docs long")
+    # Rows dealt by language and term serve both aggregations without another shuffle.
+    each = counts.repartition("lang", "term").groupBy(*_KEY).agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    terms = each.groupBy("lang", "term").agg(
+        F.sum("docs").alias("docs"), F.sum("count").alias("total"), F.collect_list(F.struct("number", "count")).alias("held"))
+    return terms.where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs")
 
 
-def share(count: str, total: str) -> Column:
+def _first_of_language(sources: list[tuple[str, str]]) -> np.ndarray:
+    """For each source the number of the first one of its language."""
+    starts = [i if i == 0 or sources[i - 1][0] != lang else 0 for i, (lang, _) in enumerate(sources)]
+    return np.maximum.accumulate(np.array(starts, np.int64)) if starts else np.zeros(0, np.int64)
+
+
+def share(count: np.ndarray, total: np.ndarray | int) -> np.ndarray:
     """1 + floor(10 ** 9 * (count + 1) / total), in two steps that stay within 64 bits."""
-    scaled, total = f"(32000 * ({count} + 1))", f"greatest({total}, 1)"
-    return F.expr(f"1 + 31250 * ({scaled} div {total}) + 31250 * ({scaled} % {total}) div {total}")
+    whole, rest = np.divmod(32_000 * (count + 1), np.maximum(total, 1))
+    return 1 + 31_250 * whole + 31_250 * rest // np.maximum(total, 1)
 
 
-def _distance(p: np.ndarray | int, q: np.ndarray | int) -> np.ndarray:
+def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """The part of the divergence that a term with shares p and q makes up."""
     return (p - q) ** 2 // q
 
 
-def _from_missing(own: pa.Array, zero: pa.Array, terms: pa.Array, shares: pa.Array, peers: pa.Array) -> pa.Array:
-    """Each source's value towards every peer and from every peer, as if no term were in both."""
-    rows, ends = [], [0]
-    for g, p0, v, held, others in zip(own.to_pylist(), zero.to_pylist(), terms.to_pylist(), shares, peers):
-        p, n = (held.values.field(i).to_numpy().astype(np.int64) for i in range(2)) if held.is_valid else np.zeros((2, 0), np.int64)
-        h, q0 = (others.values.field(i).to_numpy().astype(np.int64) for i in range(2))
-        for peer, q in zip(h[h != g].tolist(), q0[h != g].tolist()):
-            towards, back = _distance(p0, q), _distance(q, p0)
-            rows.append((g, peer, v * towards + int((n * (_distance(p, q) - towards)).sum())))
-            rows.append((peer, g, int((n * (_distance(q, p) - back)).sum())))
-        ends.append(len(rows))
-    columns = list(zip(*rows)) or [[]] * 3
-    values = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.int64()))], ["one", "two", "value"])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-
-
-def _from_shared(block: pa.Table) -> pa.Table:
-    """Corrections for terms that both sources of a pair hold, summed over one block of terms."""
-    term = block["term"].combine_chunks().dictionary_encode().indices.to_numpy()
-    order = np.argsort(term, kind="stable")
-    term, peer, p, zero = term[order], *(block[c].to_numpy()[order] for c in ("number", "share", "zero"))
-    begins = np.append(np.flatnonzero(np.diff(term, prepend=-1)), len(term))
-    sums, found = np.zeros(int(peer.max()) + 1, np.int64), []
-    rows = np.argsort(peer, kind="stable")
-    for mine in np.split(rows, np.flatnonzero(np.diff(peer[rows])) + 1):
-        first, size = begins[term[mine]], begins[term[mine] + 1] - begins[term[mine]]
+def _entries(held: pa.Array) -> tuple[np.ndarray, ...]:
+    """The two fields of all list entries, and where each row's entries begin and end."""
+    flat = held.flatten()
+    ends = np.append(0, np.cumsum(held.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))).astype(np.int64)
+    return *(flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(2)), ends
+
+
+def _shared_terms(held: pa.Array, scale: np.ndarray) -> Iterator[np.ndarray]:
+    """Corrections for terms that both sources of a pair hold, as rows (one, two, value)."""
+    peer, count, ends = _entries(held)
+    term, p, zero = np.repeat(np.arange(len(held)), np.diff(ends)), share(count, scale[peer]), share(0, scale[peer])
+    sums, rows = np.zeros(len(scale), np.int64), np.argsort(peer, kind="stable")
+    for mine in np.split(rows, np.flatnonzero(np.diff(peer[rows])) + 1) if len(rows) else []:
+        first, size = ends[term[mine]], np.diff(ends)[term[mine]]
         at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
         own, own_zero = np.repeat(p[mine], size), zero[mine[0]]
-        change = _distance(own, p[at]) - _distance(own, zero[at]) - _distance(own_zero, p[at]) + _distance(own_zero, zero[at])
-        np.add.at(sums, peer[at], change)
+        np.add.at(sums, peer[at], distance(own, p[at]) - distance(own, zero[at]) - distance(own_zero, p[at]) + distance(own_zero, zero[at]))
         me = peer[mine[0]]
         sums[me] = 0
         others = np.flatnonzero(sums)
-        found.append(np.stack([np.full(len(others), me), others, sums[others]]))
+        yield np.stack([np.full(len(others), me), others, sums[others]])
         sums[others] = 0
-    one, two, value = np.concatenate(found, 1)
-    return pa.table({"lang": pa.repeat(block["lang"][0], len(one)), "one": one.astype(np.int32), "two": two.astype(np.int32), "value": value})
+
+
+def _own_terms(number: np.ndarray, held: pa.Array, peers: list[np.ndarray], terms: np.ndarray, scale: np.ndarray) -> Iterator[np.ndarray]:
+    """Each source's value towards every peer and from every peer, as if no term were in both."""
+    counts, times, ends = _entries(held)
+    zeros = share(0, scale)
+    for g, begin, end in zip(number.tolist(), ends, ends[1:]):
+        p, n = share(counts[begin:end], scale[g]), times[begin:end]
+        for peer in peers[g][peers[g] != g].tolist():
+            towards, back = distance(zeros[g], zeros[peer]), distance(zeros[peer], zeros[g])
+            yield np.array([[g, peer, terms[g] * towards + (n * (distance(p, zeros[peer]) - towards)).sum()],
+                            [peer, g, (n * (distance(zeros[peer], p) - back)).sum()]]).T
+
+
+def _batch(parts: Iterator[np.ndarray]) -> pa.RecordBatch:
+    one, two, value = np.concatenate([*parts, np.zeros((3, 0), np.int64)], 1)
+    return pa.record_batch({"one": one, "two": two, "value": value})
 
 
 def divergence_report(docs: DataFrame) -> DataFrame:
@@ -153,33 +168,52 @@ def divergence_report(docs: DataFrame) -> DataFrame:
     don't count.  NULL texts, languages and sources are taken as empty; a repeated row counts again.
     Other columns than ``lang``, ``source`` and ``text`` are not read and cannot clash.
     """
+    spark = docs.sparkSession
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stored(term_counts(docs))
-    frequent = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("docs").alias("docs")).where(F.col("docs") >= LEAST_DOCUMENTS)
-    kept = stored(counts.drop("docs").join(frequent.drop("docs"), ["lang", "term"]))
-
-    languages = kept.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("count").alias("lang_total"))
-    totals = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
-    groups = groups.fillna(0, ["total", "terms", "lang_total"]).withColumn("zero", share("0", "total + terms"))
-    groups = stored(groups.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1))
-    rated = stored(kept.join(groups, ["lang", "source"]).select(
-        "lang", "source", "number", "zero", "term", share("count", "total + terms").alias("share"), share("lang_count", "lang_total + terms").alias("usual")))
-
-    held = rated.groupBy("lang", "number", "share").count().groupBy("lang", "number").agg(F.collect_list(F.struct("share", "count")).alias("shares"))
-    peers = groups.groupBy("lang").agg(F.collect_list(F.struct("number", "zero")).alias("peers"))
-    alone = groups.join(held, ["lang", "number"], "left").join(peers, "lang")
-    missing = F.arrow_udf(_from_missing, "array<struct<one: int, two: int, value: bigint>>")("number", "zero", "terms", "shares", "peers")
-    blocks = rated.count() // BLOCK_ENTRIES + 1
-    dealt = rated.select("lang", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block"), "term", "number", "share", "zero")
-    shared = dealt.groupBy("lang", "block").applyInArrow(_from_shared, "lang string, one int, two int, value long")
-    values = alone.select("lang", F.inline(missing)).unionByName(shared).groupBy("lang", "one", "two").agg(F.sum("value").alias("value"))
-    names = groups.select("lang", F.col("number").alias("one"), "source")
-    pairs = values.join(names, ["lang", "one"]).join(names.toDF("lang", "two", "item"), ["lang", "two"])
-
-    typical = rated.where("share > usual").select("lang", "source", F.col("term").alias("item"), F.expr("(share - usual) * (share - usual) div usual").alias("value"))
-    ranked = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    sources = sorted(map(tuple, docs.select("lang", "source").distinct().collect()), key=lambda pair: (pair[0].encode(), pair[1].encode()))
+    firsts = _first_of_language(sources)
+    index = snapshot(term_index(docs, sources), f"{new_run_dir(spark, 'source_divergence')}/index.parquet")
+    entries = index.select("lang", "term", "total", F.inline("held"))
+
+    words, kept = np.zeros(len(sources), np.int64), np.zeros(len(sources), np.int64)
+    for r in entries.groupBy("number").agg(F.sum("count").alias("words")).collect():  # one row for each source
+        words[r["number"]] = r["words"]
+    for r in index.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")).collect():  # one row for each language
+        kept[firsts == r["lang"]] = r["terms"]
+    scale = words + kept
+    usual = np.bincount(firsts, words, minlength=len(sources)).astype(np.int64)[firsts] + kept if sources else kept
+
+    peers = {first: np.flatnonzero(firsts == first) for first in set(firsts.tolist())}
+    peers = [peers[first] for first in firsts.tolist()]
+    found = "one long, two long, value long"
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch(_shared_terms(batch["held"], scale))
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch(_own_terms(batch["number"].to_numpy(), batch["held"], peers, kept, scale))
+
+    names = spark.createDataFrame([(i, *pair) for i, pair in enumerate(sources)], "number long, lang string, source string")
+    spectrum = entries.groupBy("number", "count").agg(F.count(F.lit(1)).alias("times"))
+    spectrum = spectrum.groupBy("number").agg(F.collect_list(F.struct("count", "times")).alias("held"))
+    alone = names.select("number").join(spectrum, "number", "left")
+    values = index.select("held").mapInArrow(shared, found).unionByName(alone.mapInArrow(own, found))
+    values = values.groupBy("one", "two").agg(F.sum("value").alias("value"))
+    pairs = values.join(names.select(F.col("number").alias("one"), "lang", "source"), "one").join(
+        names.select(F.col("number").alias("two"), F.col("source").alias("item")), "two")
+
+    @F.arrow_udf("long")
+    def excess(number: pa.Array, count: pa.Array, total: pa.Array) -> pa.Array:
+        at = number.to_numpy()
+        p, q = share(count.to_numpy(), scale[at]), share(total.to_numpy(), usual[at])
+        return pa.array(distance(p, q), mask=p <= q)
+
+    typical = entries.select("number", F.col("term").alias("item"), excess("number", "count", "total").alias("value")).where("value is not null")
+    order = [F.desc("value"), "item"]
+    typical = typical.withColumn("rank", F.row_number().over(Window.partitionBy("number").orderBy(*order))).where(F.col("rank") <= TOP_TERMS)
+    typical = typical.join(names, "number").withColumn("part", F.lit("term"))
+    pairs = pairs.withColumn("part", F.lit("pair")).withColumn("rank", F.row_number().over(Window.partitionBy("one").orderBy(*order)))
     columns = ("lang", "source", "part", "item", "value", "rank")
-    pairs = pairs.withColumn("part", F.lit("pair")).withColumn("rank", ranked)
-    typical = typical.withColumn("part", F.lit("term")).withColumn("rank", ranked).where(F.col("rank") <= TOP_TERMS)
     return pairs.select(*columns).unionByName(typical.select(*columns))

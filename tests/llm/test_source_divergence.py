@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from caseflow.llm import source_divergence
 
 
@@ -37,7 +39,6 @@ def plain_report(docs, top):
 
 def test_report_equals_sums_over_all_terms(spark, monkeypatch):
     monkeypatch.setattr(source_divergence, "TOP_TERMS", 5)
-    monkeypatch.setattr(source_divergence, "BLOCK_ENTRIES", 20)
     rng = random.Random(8)
     words = ["mill", "Mill", "río", "boat", "sea", "x9y", "ÉTÉ", "z"] + [f"w{chr(97 + i)}" for i in range(20)]
     docs = [(rng.choice(["en", "en", "fr", None]), rng.choice(["a", "b", "c", "é", "", None]), " ".join(rng.choices(words, k=rng.randrange(30)))) for _ in range(80)]
@@ -47,7 +48,6 @@ def test_report_equals_sums_over_all_terms(spark, monkeypatch):
     assert source_divergence.divergence_report(table.limit(0)).collect() == []
 
 
-def test_shares_do_not_overflow(spark):
+def test_shares_do_not_overflow():
     count, total = 99_999_999_999_999, 100_000_000_000_007
-    got = spark.createDataFrame([(count, total)], "c long, n long").select(source_divergence.share("c", "n")).first()[0]
-    assert got == 1 + 10**9 * (count + 1) // total
+    assert source_divergence.share(np.array([count]), total)[0] == 1 + 10**9 * (count + 1) // total
