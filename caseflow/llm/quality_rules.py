@@ -60,12 +60,20 @@ class Band:
     """What a script's documents may measure.
 
     ``entropy`` is the least token entropy in bits of documents with ``2 ** LENGTHS`` tokens;
-    between two lengths it follows the logarithm, and beyond the last it stays.
+    between two lengths it follows the logarithm, and beyond the last it stays.  ``spelled``
+    takes its place where the vocabulary spells a text in pieces of under ``SHORT_PIECES``
+    characters on average.
     """
 
     chars_per_token: tuple[float, float]
     byte_share: float
     entropy: tuple[float, ...]
+    spelled: tuple[float, ...] | None = None
+
+
+#: Ordinary prose in the four Latin languages takes 2.5 to 4.5 characters per token.  A text with fewer is
+#: spelled from fragments, as names, rare words and junk are, and must vary them more to pass.
+SHORT_PIECES = 2.4
 
 
 def _share(share: float) -> tuple[float, ...]:
@@ -73,11 +81,10 @@ def _share(share: float) -> tuple[float, ...]:
     return tuple(share * min(length, 10) for length in LENGTHS)
 
 
-#: Latin bands hold for English, French, German and Spanish.  Their least entropy lies just below
-#: that of clean text of the same length in any of the four, as short texts vary less in tokens.
+#: Latin bands hold for English, French, German and Spanish.
 #: Scripts that the vocabulary covers thinly use about a token per character and many raw bytes.
 BANDS = {
-    "latin": Band((1.6, 7.0), 0.05, (0.0, 3.5, 5.1, 5.55, 5.9, 6.15, 6.35, 6.5, 6.6)),
+    "latin": Band((1.6, 7.0), 0.05, _share(0.55), spelled=(0.0, 3.4, 4.9, 5.4, 5.8, 6.1, 6.3, 6.45, 6.55)),
     "greek": Band((0.5, 8.0), 0.30, _share(0.4)),
     "cyrillic": Band((0.8, 10.0), 0.20, _share(0.4)),
     "semitic": Band((0.4, 8.0), 0.50, _share(0.3)),
@@ -216,11 +223,14 @@ def within_bands(m: Column, bands: dict[str, Band] = BANDS) -> Column:
     fits = F.lit(False)
     per_token = m["word_chars"] / F.greatest(m["n_tokens"], F.lit(1))
     for script, band in bands.items():
+        least = _least_entropy(m["n_tokens"], band.entropy)
+        if band.spelled:
+            least = F.when(per_token < SHORT_PIECES, _least_entropy(m["n_tokens"], band.spelled)).otherwise(least)
         fits = fits | (
             (m["script"] == script)
             & per_token.between(*band.chars_per_token)
             & (m["byte_share"] <= band.byte_share)
-            & (m["token_entropy"] >= _least_entropy(m["n_tokens"], band.entropy))
+            & (m["token_entropy"] >= least)
         )
     return fits
 

@@ -139,13 +139,30 @@ def test_quality_counts_and_verdicts(spark):
 
 @needs_tokenizers
 def test_junk_of_any_length_goes_and_clean_documents_stay(spark, data_dir):
-    docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     report = quality_rules.quality_report(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
     rows = report.where("not base_failed").join(labels, "doc_id").select("quality", "kept").collect()
     kept = {y: [r.kept for r in rows if r.quality == y] for y in (0, 1)}
     assert np.mean(kept[1]) > 0.98 and np.mean(kept[0]) < 0.15
 
 
+PROSE = """The river ran past the old mill, and the children who lived near it used to watch the boats until dark. Nobody could say who had built the bridge.
+When you open the window in the morning, the smell of bread comes up from the bakery, and the whole street seems to wake at the same time as the birds.
+Die Kinder liefen durch den Wald bis an den See, wo ihr Großvater schon auf sie wartete und das Boot am Steg festgebunden hatte. Es war ein warmer Abend.
+Wer heute noch Briefe schreibt, der nimmt sich Zeit für einen anderen Menschen, und das merkt man jedem Satz an, auch wenn er nur vom Wetter handelt und vom Garten.
+Quand le train est enfin arrivé, il faisait déjà nuit et presque tous les voyageurs dormaient sur les bancs de la petite gare, leurs valises à côté d'eux.
+Ma grand-mère disait toujours que la soupe est meilleure le lendemain, et nous faisions semblant de la croire pour ne pas avoir à finir nos assiettes le soir même.
+El pueblo estaba en silencio cuando llegamos, y solo una mujer mayor barría la plaza delante de la iglesia mientras los perros dormían a la sombra de los árboles.
+Mi hermano aprendió a nadar en el río antes de saber leer, y todavía hoy prefiere el agua fría de la montaña a cualquier playa llena de gente en verano.""".split("\n")
+
+
+@needs_tokenizers
+def test_ordinary_prose_in_four_languages_stays(spark):
+    texts = PROSE + [" ".join(PROSE[i : i + 2]) for i in range(0, 8, 2)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.kept for r in quality_rules.quality_report(table, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).collect())
+
+
 def labelled(marked, seed):
     """Sentences made up for the test; label 1 holds some of the ``marked`` words."""
     rng = random.Random(seed)
