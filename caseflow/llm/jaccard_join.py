@@ -251,8 +251,8 @@ def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = stored(rows.groupBy("class_key").agg(best.alias("best")).select("class_key", F.col("best.row_key").alias("_key")))
     others = rows.join(kept, rows["row_key"] == kept["_key"], "left_anti").select(F.col("row_key").alias("_key")).distinct()
     repeated = stored(rows.join(kept.select("_key"), rows["row_key"] == F.col("_key")).groupBy("_key").count().where("count > 1").select("_key"))
-    keyed = docs.withColumn("_key", row_key(id_col, text_col))
+    keyed = docs.select(row_key(id_col, text_col).alias("_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
     result = keyed.join(stored(others.union(repeated)), "_key", "left_anti")
     if not repeated.isEmpty():
         result = result.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
-    return result.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return result.select("_row.*")

@@ -17,6 +17,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, docs_per
 
     ``docs`` has ``doc_id`` and ``text``; ids are drawn by their hash, so the same tables give
     the same sample.  The weights restore the share that each label has in ``labels``.
+    Other columns are not read and cannot clash; NULL is an empty text, and of repeated ids one row counts.
     A text that would exceed ``SAMPLE_CHARS`` in all is left out; shorter ones after it still count.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label_col).alias("label"))
@@ -25,7 +26,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, docs_per
     for label in (0, 1):
         part = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(docs_per_label)
         drawn = part if drawn is None else drawn.union(part)
-    texts = docs.join(F.broadcast(drawn), "doc_id").select("doc_id", "label", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "label", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id"])
     sizes = texts.select("doc_id", F.length("text").alias("n")).orderBy(F.xxhash64("doc_id")).collect()
     total, fits = 0, []
     for r in sizes:

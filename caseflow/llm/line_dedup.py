@@ -95,8 +95,9 @@ def without_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str
     A text that consists of boilerplate lines only stays whole, as nothing would be left to
     tell it from other pages.  NULL and empty texts stay as they are.
     """
-    joined = _with_lines(docs, site_col, text_col, boilerplate(docs, site_col, text_col, ratio))
-    kept = F.filter(F.split(text_col, "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains("_lines", _hash(x)))
+    packed = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = _with_lines(packed, "site", "text", boilerplate(docs, site_col, text_col, ratio))
+    kept = F.filter(F.split("text", "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains("_lines", _hash(x)))
     cleaned = F.array_join(kept, "\n")
-    text = F.when(F.col("_lines").isNull() | (F.trim(F.translate(cleaned, "\n", " ")) == ""), F.col(text_col)).otherwise(cleaned)
-    return joined.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    text = F.when(F.col("_lines").isNull() | (F.trim(F.translate(cleaned, "\n", " ")) == ""), F.col("text")).otherwise(cleaned)
+    return joined.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])

@@ -45,9 +45,10 @@ def write_shards(docs: DataFrame, path: str, shards: int, stratum: str = "source
     """Write whole documents as Parquet, one folder ``shard=N`` for each shard, in slot order.
 
     Only keys are ranked; texts move once, to their shard.  Equal rows go to their shards as
-    one, so sizes can differ by the number of repeated rows.
+    one, so sizes can differ by the number of repeated rows.  Columns ``shard`` and ``slot`` are replaced.
     """
-    keys = docs.select(row_key(id_col, text_col).alias("_key"), F.col(stratum).alias("_stratum")).dropDuplicates(["_key"])
+    docs = docs.select(row_key(id_col, text_col).alias("_key"), F.col(stratum).alias("_stratum"), F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("_row"))
+    keys = docs.select("_key", "_stratum").dropDuplicates(["_key"])
     placed = stored(interleaved_shards(keys, "_stratum", shards, seed).drop("_stratum"))
-    whole = docs.withColumn("_key", row_key(id_col, text_col)).join(placed, "_key").drop("_key")
+    whole = docs.join(placed, "_key").select("_row.*", "shard", "slot")
     whole.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
