@@ -38,7 +38,7 @@ def interleaved_shards(rows: DataFrame, stratum: str, shards: int, seed: int = 0
     total = packed.count()
     shard = F.expr(f"cast(place * {shards} div {max(total, 1)} as int)")
     begin = F.expr(f"(shard * cast({total} as bigint) + {shards - 1}) div {shards}")
-    return placed.select("row.*", "place", shard.alias("shard")).withColumn("slot", F.col("place") - begin).drop("place")
+    return placed.withColumn("shard", shard).withColumn("slot", F.col("place") - begin).select("row.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, stratum: str = "source", id_col: str = "doc_id", text_col: str = "text", seed: int = 0) -> None:
