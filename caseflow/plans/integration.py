@@ -3,12 +3,13 @@
 Each step returns the rows to insert into one master table.  A step compares the
 source with its own target as it stood before the step and sees other master
 tables as earlier steps left them.  ``integrate`` runs the eight steps parents
-first, writes each merged master table to a new location and reads it back, so
+first, writes each table's new rows to a new location and reads them back, so
 later steps start from stored rows and an input is never overwritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from caseflow.operators.matching import lookup_table, merge_new, new_rows, not_i
 from caseflow.operators.parallel import run_all
 from caseflow.plans.reports import master_key_violations, master_orphan_keys
 from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
-from caseflow.sources.tables import Tables
+from caseflow.sources.tables import Tables, snapshot
 
 CRIME_COLUMNS = SCHEMAS["pl_reported_crime"].fieldNames()
 
@@ -334,57 +335,65 @@ STEP_OF_TABLE = {
 
 
 def step_deltas(
-    source: Tables, master: Tables, cfg: IntegrationConfig = DEFAULT_INTEGRATION, store=None
+    source: Tables, master: Tables, cfg: IntegrationConfig = DEFAULT_INTEGRATION, store=None, tables: Sequence[str] = MASTER_TABLES
 ) -> tuple[Tables, Tables]:
-    """All eight deltas and the merged master, each delta computed against the
+    """The deltas of ``tables`` and the merged master, each delta computed against the
     master as the earlier steps left it.
 
-    ``store(name, df)`` may persist a merged table and return it read back; by
-    default merged tables stay lazy plans.  Steps run in waves, parents first: areas,
+    ``store(name, delta)`` may persist a table's new rows and return them read back; by
+    default they stay lazy plans.  Steps run in waves, parents first: areas,
     crime types, officers and witnesses; stations, which belong to areas; crimes need the merged crime types and stations;
     statements and work allocations need the merged crimes, witnesses and
     employees.  Steps within a wave are stored concurrently.
     """
-    store = store or (lambda name, df: df)
+    store = store or (lambda name, delta: delta)
     cur = dict(master)
     deltas: Tables = {}
+    register = source["src_crime_register"]
 
-    def wave(steps: dict[str, DataFrame]) -> None:
-        deltas.update(steps)
-        merged = run_all({t: (lambda t=t, d=d: store(t, merge_new(cur[t], d))) for t, d in steps.items()})
-        cur.update(merged)
+    def wave(**steps: Callable[[], DataFrame]) -> None:
+        found = run_all({t: (lambda t=t, d=step(): store(t, d)) for t, step in steps.items() if t in tables})
+        deltas.update(found)
+        cur.update({t: merge_new(cur[t], d) for t, d in found.items()})
 
     wave(
-        {
-            "pl_area": integrate_areas(source["src_region"], cur["pl_area"], cfg),
-            "pl_crime_type": integrate_crime_types(source["src_offence"], cur["pl_crime_type"], cfg),
-            "pl_police_employee": integrate_officers(source["src_officer"], cur["pl_police_employee"], cfg),
-            "pl_witness": integrate_witnesses(source["src_crime_reporter"], cur["pl_witness"], cfg),
-        }
+        pl_area=lambda: integrate_areas(source["src_region"], cur["pl_area"], cfg),
+        pl_crime_type=lambda: integrate_crime_types(source["src_offence"], cur["pl_crime_type"], cfg),
+        pl_police_employee=lambda: integrate_officers(source["src_officer"], cur["pl_police_employee"], cfg),
+        pl_witness=lambda: integrate_witnesses(source["src_crime_reporter"], cur["pl_witness"], cfg),
     )
-    wave({"pl_station": integrate_stations(source["src_location"], cur["pl_station"], cfg)})
-    crimes = integrate_crimes(
-        source["src_crime_register"],
-        source["src_location"],
-        source["src_offence"],
-        cur["pl_crime_type"],
-        cur["pl_station"],
-        cur["pl_reported_crime"],
-        cfg,
+    wave(pl_station=lambda: integrate_stations(source["src_location"], cur["pl_station"], cfg))
+    wave(
+        pl_reported_crime=lambda: integrate_crimes(
+            register, source["src_location"], source["src_offence"], cur["pl_crime_type"], cur["pl_station"], cur["pl_reported_crime"], cfg
+        )
     )
-    wave({"pl_reported_crime": crimes})
-    register = source["src_crime_register"]
     wave(
-        {
-            "pl_statement": integrate_statements(register, cur["pl_reported_crime"], cur["pl_witness"], cur["pl_statement"], cfg),
-            "pl_work_allocation": integrate_work_allocations(
-                register, cur["pl_reported_crime"], cur["pl_police_employee"], cur["pl_work_allocation"], cfg
-            ),
-        }
+        pl_statement=lambda: integrate_statements(register, cur["pl_reported_crime"], cur["pl_witness"], cur["pl_statement"], cfg),
+        pl_work_allocation=lambda: integrate_work_allocations(
+            register, cur["pl_reported_crime"], cur["pl_police_employee"], cur["pl_work_allocation"], cfg
+        ),
     )
     return deltas, cur
 
 
+def stored_deltas(
+    spark: SparkSession, source: Tables, master: Tables, out_root: str, cfg: IntegrationConfig = DEFAULT_INTEGRATION,
+    tables: Sequence[str] = MASTER_TABLES,
+) -> tuple[Tables, Tables]:
+    """``step_deltas`` with each table's new rows written to ``<out_root>/<table>.parquet`` and read back."""
+
+    def store(name: str, delta: DataFrame) -> DataFrame:
+        return snapshot(delta, f"{out_root}/{name}.parquet")
+
+    return step_deltas(source, master, cfg, store, tables)
+
+
+def with_new_rows(files: dict[str, list[str]], out_root: str, tables: Sequence[str] = MASTER_TABLES) -> dict[str, list[str]]:
+    """The files of the master after a run that wrote its new rows below ``out_root``."""
+    return {**files, **{t: [*files.get(t, []), f"{out_root}/{t}.parquet"] for t in tables}}
+
+
 def _counts(tables: Tables) -> dict[str, int]:
     """Row counts of the master tables, computed in one job."""
     return {r["table_name"]: r["row_count"] for r in row_counts({t: tables[t] for t in MASTER_TABLES}).collect()}
@@ -397,32 +406,26 @@ def integrate(
     out_root: str,
     cfg: IntegrationConfig = DEFAULT_INTEGRATION,
 ) -> tuple[Tables, DataFrame]:
-    """Run the eight steps parents first and write the merged master below ``out_root``.
+    """Run the eight steps parents first and write each table's new rows below ``out_root``.
 
-    Each merged table is written once to ``<out_root>/<table>.parquet`` and read back
-    before later steps use it, so every delta is computed exactly once.  Presumed
+    The rows are written once to ``<out_root>/<table>.parquet`` and read back before later
+    steps use them, so every delta is computed exactly once, and existing rows are not stored
+    again: a merged table is the given one and its new rows.  Presumed
     master keys that are NULL or repeated, and references without a parent, are
     written to ``<out_root>/review`` for inspection; they never stop the run.
     Returns the merged tables and a report with each table's row count before and
     after.
     """
-    before = _counts(master)
-
-    def store(name: str, df: DataFrame) -> DataFrame:
-        path = f"{out_root}/{name}.parquet"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    _, merged = step_deltas(source, master, cfg, store)
+    deltas, merged = stored_deltas(spark, source, master, out_root, cfg)
     run_all(
         {
             "keys": lambda: master_key_violations(merged).write.parquet(f"{out_root}/review/master_key_violations.parquet"),
             "orphans": lambda: master_orphan_keys(merged).write.parquet(f"{out_root}/review/master_orphan_keys.parquet"),
         }
     )
-    after = _counts(merged)
+    before, added = _counts(master), _counts(deltas)
     report = spark.createDataFrame(
-        [(t, before[t], after[t]) for t in MASTER_TABLES],
+        [(t, before[t], before[t] + added[t]) for t in MASTER_TABLES],
         "table_name string, rows_before bigint, rows_after bigint",
     )
     return merged, report

@@ -9,6 +9,7 @@ DataFrame; jobs that publish tables write below the session's shared work folder
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from caseflow.operators.keys import row_counts
 from caseflow.operators.parallel import run_all
 from caseflow.operators.publish import Published, current_version, make_current, new_version, publish, read_published, stage
 from caseflow.operators.quality import key_violations, length_violations, null_violations, orphans, split
+from caseflow.plans import case_report as P
 from caseflow.plans import changes as H
 from caseflow.plans import integration as I
 from caseflow.plans import mart as M
@@ -29,7 +31,7 @@ from caseflow.plans import resolution as E
 from caseflow.plans import star as S
 from caseflow.plans import trends as T
 from caseflow.sources.schemas import MASTER_TABLES
-from caseflow.sources.tables import Tables, conform, load_master, load_source, read_table, snapshot
+from caseflow.sources.tables import Tables, conform, load_master, load_source, master_files, read_table, snapshot
 from caseflow.sources.tables import append_rows as append_to
 from caseflow.sources.workspace import new_run_dir, standing_dir
 from caseflow.streaming import crimes as C
@@ -135,15 +137,21 @@ def integration_skipped_crimes(spark: SparkSession, root: str) -> DataFrame:
     return R.skipped_crimes(register, location, crimes)
 
 
-def integration_run(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the source into the master; report each master table's size before and after.
+def _integrate_current(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
+    """Merge the source into the master and make the result the current version of the standing master.
 
-    The merged tables become the current set of the standing ``master`` folder.
+    Only the new rows are written; the version lists them beside the files of the given master.
     """
     standing, version = standing_dir(spark, "master", root), new_version()
-    _, report = I.integrate(spark, load_source(spark, root), load_master(spark, root), f"{standing}/versions/{version}")
-    make_current(spark, standing, version)
-    return report
+    out = f"{standing}/versions/{version}"
+    merged, report = I.integrate(spark, load_source(spark, root), load_master(spark, root), out)
+    make_current(spark, standing, version, I.with_new_rows(master_files(spark, root), out))
+    return merged, report
+
+
+def integration_run(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the source into the master; report each master table's size before and after."""
+    return _integrate_current(spark, root)[1]
 
 
 def _integrated(spark: SparkSession, root: str, job: str):
@@ -153,10 +161,9 @@ def _integrated(spark: SparkSession, root: str, job: str):
 
 
 def integration_rerun(spark: SparkSession, root: str) -> DataFrame:
-    """Rows a second run adds when it reads only the first run's written master tables."""
-    out, _, _ = _integrated(spark, root, "integration_rerun")
-    second_master = load_master(spark, f"{out}/master")
-    _, report = I.integrate(spark, load_source(spark, root), second_master, f"{out}/second")
+    """Rows a second run adds when it starts from the first run's master tables."""
+    out, merged, _ = _integrated(spark, root, "integration_rerun")
+    _, report = I.integrate(spark, load_source(spark, root), merged, f"{out}/second")
     return report.select("table_name", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"))
 
 
@@ -290,7 +297,12 @@ def star_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_case_report(spark: SparkSession, root: str) -> DataFrame:
-    return S.case_report(S.build_star(_star_master(spark, root)).tables)
+    master = _star_master(spark, root)
+    return P.case_report(P.grouped_crimes(P.chosen_rows(master["pl_reported_crime"]), _report_lookups(master)))
+
+
+def _report_lookups(master: Tables) -> P.ReportLookups:
+    return P.report_lookups(master["pl_station"], master["pl_area"], master["pl_crime_type"])
 
 
 def case_rollup_by_time(spark: SparkSession, root: str) -> DataFrame:
@@ -308,10 +320,10 @@ def warehouse_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Integrate, then rebuild and publish the mart and the star from the merged master.
 
-    The star is published after the mart and reuses its time keys.
+    The merged master becomes the current one.  The star is published after the mart and reuses its time keys.
     """
-    out, merged, _ = _integrated(spark, root, "nightly_refresh")
-    master_counts = row_counts({t: merged[t] for t in MASTER_TABLES}).withColumn("written", F.lit(True))
+    merged, report = _integrate_current(spark, root)
+    master_counts = report.select("table_name", F.col("rows_after").alias("row_count"), F.lit(True).alias("written"))
     mart_tables = M.build_mart(merged)
     star_tables = S.build_star(merged, mart_time=mart_tables["dim_time"])
     mart = _publish_mart(mart_tables, standing_dir(spark, "nightly_mart", root))
@@ -397,25 +409,54 @@ def extend_dim_time(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------------- streaming
 
 
+def _stream_place(spark: SparkSession, root: str, job: str, tables: Sequence[str]) -> tuple[str, Callable[[], None]]:
+    """The folder where a stream over ``tables`` continues, and what to call when it has read them.
+
+    A stream remembers files by name.  So it goes on only while every file that it has read is
+    unchanged; when one was replaced or removed, it starts anew in a folder of its own.
+    """
+    place = standing_dir(spark, job, root)
+    files = [spark.read.parquet(f"{root}/{t}.parquet").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for t in tables]
+    now, version = _union(files).distinct(), current_version(spark, place)
+    if version is None or not read_published(spark, place, "inputs").exceptAll(now).isEmpty():
+        version = new_version()
+    seen = f"{place}/versions/{version}/inputs-{new_version()}.parquet"
+
+    def done() -> None:
+        snapshot(now, seen)
+        make_current(spark, place, version, {"inputs": [seen]})
+
+    return f"{place}/versions/{version}", done
+
+
 def crime_register_stream_integration(spark: SparkSession, root: str) -> DataFrame:
-    """The crime step over the crime register read as a stream, appended to a sink."""
+    """The crime step over the crime register read as a stream.
+
+    Its rows are appended to the crimes of the standing master, whose other tables stay as given.
+    """
     cfg = DEFAULT_INTEGRATION
+    names = ("src_crime_register", "src_location", "src_offence", "pl_crime_type", "pl_station", "pl_reported_crime")
+    run, done = _stream_place(spark, root, "crime_register_stream", names)
     src = load_source(spark, root, ("src_location", "src_offence"))
     master = load_master(spark, root, ("pl_crime_type", "pl_station", "pl_reported_crime"))
     types = I.merge_new(master["pl_crime_type"], I.integrate_crime_types(src["src_offence"], master["pl_crime_type"], cfg))
     stations = I.merge_new(master["pl_station"], I.integrate_stations(src["src_location"], master["pl_station"], cfg))
     lookups = I.crime_lookups(src["src_location"], src["src_offence"], types, stations, master["pl_reported_crime"], cfg)
-    run = standing_dir(spark, "crime_register_stream", root)
     register = C.read_register_stream(spark, f"{root}/src_crime_register.parquet")
-    return C.stream_integrate_crimes(
-        register, lookups, f"{run}/pl_reported_crime_new", f"{run}/checkpoint", f"{run}/lookups", cfg
-    )
+    sink = f"{run}/pl_reported_crime.parquet"
+    rows = C.stream_integrate_crimes(register, lookups, sink, f"{run}/checkpoint", f"{run}/lookups", cfg)
+    given = master_files(spark, root)
+    make_current(spark, standing_dir(spark, "master", root), new_version(), {**given, "pl_reported_crime": [*given["pl_reported_crime"], sink]})
+    done()
+    return rows
 
 
 def daily_status_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    run = standing_dir(spark, "daily_status_counts", root)
+    run, done = _stream_place(spark, root, "daily_status_counts", ["src_crime_register"])
     register = C.read_register_stream(spark, f"{root}/src_crime_register.parquet")
-    return C.stream_daily_status_counts(register, f"{run}/counts", f"{run}/checkpoint")
+    counts = C.stream_daily_status_counts(register, f"{run}/counts", f"{run}/checkpoint")
+    done()
+    return counts
 
 
 def reporter_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
@@ -616,38 +657,3 @@ def mart_releases(spark: SparkSession, root: str) -> DataFrame:
             counts = row_counts({t: read_published(spark, place, t) for t in M.MART_TABLES})
         reports.append(counts.select(F.lit(release).cast("long").alias("release"), "table_name", "row_count", F.lit(done).alias("published")))
     return _union(reports)
-
-
-#: Each delivery of the crime register holds the crimes reported before a date; the last holds all.
-DELIVERY_ENDS = ("2021-01-01", "2023-01-01", None)
-
-
-def master_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Integrate growing extracts of the crime register, each run from the master that the last one left.
-
-    The current master stands in one folder and is replaced when a delivery is complete, so a
-    stopped job goes on after the last complete delivery.  After the last one, the next call starts anew.
-    """
-    place = standing_dir(spark, "deliveries", root)
-    source = load_source(spark, root)
-
-    def delivered() -> int:
-        if current_version(spark, place) is None:
-            return 0
-        return read_published(spark, place, "deliveries").agg(F.max("delivery")).first()[0]
-
-    begin = delivered() % len(DELIVERY_ENDS)
-    for number, end in enumerate(DELIVERY_ENDS[begin:], start=begin + 1):
-        master, history = load_master(spark, root), None
-        if number > 1:
-            master = load_master(spark, f"{place}/versions/{current_version(spark, place)}")
-            history = read_published(spark, place, "deliveries")
-        register = source["src_crime_register"]
-        extract = register if end is None else register.where(F.col("reported_date") < F.lit(end).cast("timestamp_ntz"))
-        version = new_version()
-        _, report = I.integrate(spark, {**source, "src_crime_register": extract}, master, f"{place}/versions/{version}")
-        report = report.select(F.lit(number).cast("long").alias("delivery"), "*")
-        report = report if history is None else history.unionByName(report)
-        report.write.parquet(f"{place}/versions/{version}/deliveries.parquet")
-        make_current(spark, place, version)
-    return read_published(spark, place, "deliveries")

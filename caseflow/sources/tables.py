@@ -79,25 +79,35 @@ def load_source(spark: SparkSession, root: str, names: Iterable[str] = SOURCE_TA
     return {n: read_table(spark, root, n) for n in names}
 
 
-def load_master(spark: SparkSession, root: str, names: Iterable[str] = MASTER_TABLES) -> Tables:
-    """The master tables below ``root``; statement and allocation tables may be absent."""
+def load_master(spark: SparkSession, root: str, names: Iterable[str] = MASTER_TABLES, with_links: bool = False) -> Tables:
+    """The master tables below ``root``.
+
+    Statements and work allocations link people to crimes.  A first integration starts them empty;
+    ``with_links`` reads those that the master already has, if any.
+    """
     out = {}
     for n in names:
         if n in OPTIONAL_MASTER_TABLES:
-            df = _read_if_present(spark, root, n)
+            df = _read_if_present(spark, root, n) if with_links else None
             out[n] = df if df is not None else empty_table(spark, n)
         else:
             out[n] = read_table(spark, root, n)
     return out
 
 
-def snapshot(df: DataFrame, path: str) -> DataFrame:
+def master_files(spark: SparkSession, root: str, with_links: bool = False) -> dict[str, list[str]]:
+    """The files below ``root`` that ``load_master`` reads, by table."""
+    read = [n for n in MASTER_TABLES if n not in OPTIONAL_MASTER_TABLES or with_links and _read_if_present(spark, root, n) is not None]
+    return {n: [f"{root.rstrip('/')}/{n}.parquet"] for n in read}
+
+
+def snapshot(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a result as a Parquet table at ``path`` and return it read back.
 
     Reading back cuts the lineage, so later steps start from stored rows and a lost
     executor never forces the whole upstream plan to run again.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -45,3 +45,9 @@ def standing_dir(spark: SparkSession, job: str, source: str) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the work root."""
     return f"{work_root(spark)}/caseflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in the same run."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)

@@ -1,5 +1,6 @@
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -30,3 +31,12 @@ def data_dir():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="caseflow-test-")
+
+
+@pytest.fixture
+def folder(data_dir, scratch):
+    """The smallest tables at a path of their own, so that no other test shares the standing folders."""
+    for file in Path(data_dir, "sf0.001").glob("*.parquet"):
+        if file.name.startswith(("src_", "pl_")):
+            Path(scratch, file.name).symlink_to(file)
+    return scratch

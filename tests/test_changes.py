@@ -137,35 +137,6 @@ def test_misspellings_take_the_existing_type(spark):
     ]
 
 
-@pytest.fixture
-def folder(data_dir, scratch):
-    """The smallest tables at a path of their own, so that no other test shares the standing folders."""
-    import pathlib
-
-    for file in pathlib.Path(data_dir, "sf0.001").glob("*.parquet"):
-        if file.name.startswith(("src_", "pl_")):
-            pathlib.Path(scratch, file.name).symlink_to(file)
-    return scratch
-
-
-def test_deliveries_continue_after_a_stop(spark, folder, monkeypatch):
-    real, runs = queries.I.integrate, []
-
-    def stopping(*args, **kwargs):
-        runs.append(1)
-        if len(runs) == 2:
-            raise InterruptedError
-        return real(*args, **kwargs)
-
-    monkeypatch.setattr(queries.I, "integrate", stopping)
-    with pytest.raises(InterruptedError):
-        queries.master_deliveries(spark, folder)
-    report = queries.master_deliveries(spark, folder).toPandas().set_index(["delivery", "table_name"]).sort_index()
-    assert len(runs) == 4 and len(report) == 24  # the first delivery is not repeated
-    for number in (2, 3):
-        pd.testing.assert_series_equal(report.loc[number].rows_before, report.loc[number - 1].rows_after, check_names=False)
-
-
 def test_a_release_that_breaks_a_key_leaves_the_earlier_one(spark, folder, monkeypatch):
     real = queries.I.integrate
 

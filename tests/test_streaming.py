@@ -2,11 +2,17 @@
 
 import datetime as dt
 import os
+from pathlib import Path
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from caseflow import queries
+from caseflow.operators.publish import read_published
 from caseflow.plans import integration as I
 from caseflow.sources.schemas import SCHEMAS
 from caseflow.sources.tables import read_table
+from caseflow.sources.workspace import standing_dir
 from caseflow.streaming import crimes as C
 
 from tests.helpers import assert_same_rows
@@ -88,3 +94,19 @@ def test_jobs_read_part_files_and_continue_where_they_stopped(spark, data_dir, s
     assert queries.daily_status_counts_stream(spark, root).toPandas().crimes.sum() == first.count() + second.count()
     streamed = queries.crime_register_stream_integration(spark, root)
     assert_same_rows(streamed.toPandas(), queries.integrate_crimes(spark, root).toPandas())
+
+
+def test_a_replaced_register_is_read_anew_and_crimes_reach_the_master(spark, folder):
+    """An unchanged register counts once, a replaced one from the start; both equal the batch jobs."""
+    path = Path(folder, "src_crime_register.parquet")
+    whole = pq.read_table(path)
+    path.unlink()
+    for rows in (400, 400, whole.num_rows):
+        if not path.exists() or pq.read_metadata(path).num_rows != rows:
+            pq.write_table(whole.slice(0, rows), path)
+        counts = queries.daily_status_counts_stream(spark, folder)
+        assert counts.agg(F.sum("crimes")).first()[0] == rows
+        streamed = queries.crime_register_stream_integration(spark, folder)
+        assert_same_rows(streamed.toPandas(), queries.integrate_crimes(spark, folder).toPandas())
+    given = read_table(spark, folder, "pl_reported_crime").count()
+    assert read_published(spark, standing_dir(spark, "master", folder), "pl_reported_crime").count() == given + streamed.count()
