@@ -23,14 +23,16 @@ from caseflow.operators.publish import Published, current_version, make_current,
 from caseflow.operators.quality import key_violations, length_violations, null_violations, orphans, split
 from caseflow.plans import case_report as P
 from caseflow.plans import changes as H
+from caseflow.plans import discovery as D
 from caseflow.plans import integration as I
 from caseflow.plans import mart as M
+from caseflow.plans import paper as W
 from caseflow.plans import reports as R
 from caseflow.plans import classifier as K
 from caseflow.plans import resolution as E
 from caseflow.plans import star as S
 from caseflow.plans import trends as T
-from caseflow.sources.schemas import MASTER_TABLES
+from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
 from caseflow.sources.tables import Tables, conform, load_master, load_source, master_files, read_table, snapshot
 from caseflow.sources.tables import append_rows as append_to
 from caseflow.sources.workspace import new_run_dir, standing_dir
@@ -657,3 +659,34 @@ def mart_releases(spark: SparkSession, root: str) -> DataFrame:
             counts = row_counts({t: read_published(spark, place, t) for t in M.MART_TABLES})
         reports.append(counts.select(F.lit(release).cast("long").alias("release"), "table_name", "row_count", F.lit(done).alias("published")))
     return _union(reports)
+
+
+# ------------------------------------------------------------- paper statements
+
+
+def paper_place_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The station meant by each place name on paper statements, misspelt ones included."""
+    return W.place_lookup(*_t(spark, root, "src_paper_statement", "pl_station"))
+
+
+def paper_statement_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Each paper statement's witness, known or new.
+
+    Writes the rows to add to the master's witnesses and statements, and the papers whose crime is missing or
+    unknown, and makes the master with these rows current in the job's folder.
+    """
+    place, version = standing_dir(spark, "paper_statements", root), new_version()
+    run = f"{place}/versions/{version}"
+    master = load_master(spark, root, ("pl_witness", "pl_reported_crime", "pl_statement"), with_links=True)
+    judged = snapshot(W.paper_witnesses(read_table(spark, root, "src_paper_statement"), master["pl_witness"]), f"{run}/judged.parquet")
+    snapshot(W.witnesses_to_add(judged), f"{run}/pl_witness.parquet")
+    statements, review = W.statements_to_add(judged, master["pl_reported_crime"], master["pl_statement"])
+    snapshot(statements, f"{run}/pl_statement.parquet")
+    snapshot(review, f"{run}/review/unknown_crimes.parquet")
+    make_current(spark, place, version, I.with_new_rows(master_files(spark, root, with_links=True), run, ("pl_witness", "pl_statement")))
+    return judged.select("paper_id", "witness_id", "is_new", "match_probability")
+
+
+def key_and_reference_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and references that the source and master tables obey in fact."""
+    return D.keys_and_references({name: read_table(spark, root, name) for name in SCHEMAS})

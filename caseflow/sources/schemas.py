@@ -36,6 +36,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("police_id", L),
     ),
     "src_offence": _schema(("crime_id", L), ("offence_type", S)),
+    "src_status_log": _schema(("crime_id", L), ("recorded_at", TS), ("crime_status", S), ("status_since", TS)),
+    "src_paper_statement": _schema(
+        ("paper_id", L), ("crime_id", L), ("witness_name", S), ("witness_address", S), ("city_name", S)
+    ),
     # master system
     "pl_area": _schema(("area_id", L), ("area_name", S)),
     "pl_crime_type": _schema(("crime_type_id", L), ("crime_type_desc", S)),
