@@ -38,7 +38,7 @@ TERM_BYTES = byte_table((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 #: Counts that a task gathers before it passes them on.
-HELD_COUNTS = 1 << 19
+HELD_COUNTS = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -113,6 +113,12 @@ def share(count: np.ndarray, total: np.ndarray | int) -> np.ndarray:
     return 1 + 31_250 * whole + 31_250 * rest // np.maximum(total, 1)
 
 
+def _share_sql(count: str, total: str) -> str:
+    """``share`` as an SQL expression over two columns."""
+    scaled = f"(32000 * ({count} + 1))"
+    return f"(1 + 31250 * ({scaled} div {total}) + 31250 * ({scaled} % {total}) div {total})"
+
+
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """The part of the divergence that a term with shares p and q makes up."""
     return (p - q) ** 2 // q
@@ -195,25 +201,23 @@ def divergence_report(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield _batch(_own_terms(batch["number"].to_numpy(), batch["held"], peers, kept, scale))
 
-    names = spark.createDataFrame([(i, *pair) for i, pair in enumerate(sources)], "number long, lang string, source string")
+    rows = [(i, *pair, int(scale[i]), int(usual[i])) for i, pair in enumerate(sources)]
+    names = spark.createDataFrame(rows, "number long, lang_name string, source string, scale long, usual long")
     spectrum = entries.groupBy("number", "count").agg(F.count(F.lit(1)).alias("times"))
     spectrum = spectrum.groupBy("number").agg(F.collect_list(F.struct("count", "times")).alias("held"))
     alone = names.select("number").join(spectrum, "number", "left")
     values = index.select("held").mapInArrow(shared, found).unionByName(alone.mapInArrow(own, found))
     values = values.groupBy("one", "two").agg(F.sum("value").alias("value"))
-    pairs = values.join(names.select(F.col("number").alias("one"), "lang", "source"), "one").join(
+    pairs = values.join(names.select(F.col("number").alias("one"), F.col("lang_name").alias("lang"), "source"), "one").join(
         names.select(F.col("number").alias("two"), F.col("source").alias("item")), "two")
 
-    @F.arrow_udf("long")
-    def excess(number: pa.Array, count: pa.Array, total: pa.Array) -> pa.Array:
-        at = number.to_numpy()
-        p, q = share(count.to_numpy(), scale[at]), share(total.to_numpy(), usual[at])
-        return pa.array(distance(p, q), mask=p <= q)
-
-    typical = entries.select("number", F.col("term").alias("item"), excess("number", "count", "total").alias("value")).where("value is not null")
+    # Terms are rated by built-in functions, so that no further Python worker holds memory beside the index.
+    rated = entries.join(names, "number").selectExpr(
+        "number", "lang_name AS lang", "source", "term AS item", f"{_share_sql('count', 'scale')} AS p", f"{_share_sql('total', 'usual')} AS q")
+    typical = rated.where("p > q").selectExpr("number", "lang", "source", "item", "(p - q) * (p - q) div q AS value")
     order = [F.desc("value"), "item"]
     typical = typical.withColumn("rank", F.row_number().over(Window.partitionBy("number").orderBy(*order))).where(F.col("rank") <= TOP_TERMS)
-    typical = typical.join(names, "number").withColumn("part", F.lit("term"))
+    typical = typical.withColumn("part", F.lit("term"))
     pairs = pairs.withColumn("part", F.lit("pair")).withColumn("rank", F.row_number().over(Window.partitionBy("one").orderBy(*order)))
     columns = ("lang", "source", "part", "item", "value", "rank")
     return pairs.select(*columns).unionByName(typical.select(*columns))
