@@ -1,6 +1,8 @@
 """Removal of a site's boilerplate lines by their site-relative frequency.
 
-A line is boilerplate of a site when more than ``ratio`` of the site's pages contain it.
+A line is boilerplate of a site when more than ``ratio`` of the site's pages contain it.  The share
+is taken as if the site had ``UNSEEN`` more pages without the line, so that a menu on all pages of a
+small site goes, while a sentence that two of its pages quote stays.
 Menus, notices and slogans go, while a sentence that many sites quote once stays.  Copies of
 a page count as one page, and so do near copies, so a page that was stored many times, with
 or without small changes, does not turn its own lines into boilerplate.
@@ -23,8 +25,8 @@ from caseflow.llm.text import stored
 
 #: License lines and section headings stand on well under a hundredth of a large site's pages.
 RATIO = 0.005
-#: A line on fewer pages is no boilerplate, however small the site.
-LEAST_PAGES = 5
+#: Pages without the line that every site is taken to have besides its own; few pages alone prove little.
+UNSEEN = 600
 BROADCAST_LINES = 2_000_000
 SALTS = 64
 SKETCHES = 4
@@ -35,7 +37,12 @@ def _hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _frequent(docs: DataFrame, site_col: str, text_col: str, ratio: float, least_pages: int) -> tuple[DataFrame, DataFrame]:
+def _exceeds(ratio: float) -> Column:
+    """Whether a line on ``n`` of a site's ``total`` pages exceeds the ratio."""
+    return F.col("n") > ratio * (F.col("total") + UNSEEN)
+
+
+def _frequent(docs: DataFrame, site_col: str, text_col: str, ratio: float) -> tuple[DataFrame, DataFrame]:
     """Lines on enough different texts of their site (``site``, ``line``), and each site's number of texts (``of``, ``total``)."""
     text = F.col(text_col)
     hashes = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), _hash))
@@ -43,10 +50,10 @@ def _frequent(docs: DataFrame, site_col: str, text_col: str, ratio: float, least
     # A page without lines still counts as a page of its site; it is the row with a NULL line.
     lines = pages.select("site", "page", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line"))
     counts = lines.groupBy("site", "line").agg(F.count_distinct("page").alias("n"))
-    counts = stored(counts.where((F.col("n") >= least_pages) | F.col("line").isNull()))
+    counts = stored(counts.where((F.col("n") > ratio * UNSEEN) | F.col("line").isNull()))
     totals = counts.where("line is null").select(F.col("site").alias("of"), F.col("n").alias("total"))
     frequent = counts.where("line is not null").join(totals, F.col("site").eqNullSafe(F.col("of")))
-    return frequent.where(F.col("n") > ratio * F.col("total")).select("site", "line"), totals
+    return frequent.where(_exceeds(ratio)).select("site", "line"), totals
 
 
 def _with_lines(docs: DataFrame, site_col: str, text_col: str, lines: DataFrame) -> DataFrame:
@@ -69,9 +76,9 @@ def _sketches(text: Column) -> Column:
     return F.transform(F.array(grams), lambda g: F.array(*[least(g, F.xxhash64(F.lit(k))) for k in range(SKETCHES)]))[0]
 
 
-def boilerplate(docs: DataFrame, site_col: str, text_col: str, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def boilerplate(docs: DataFrame, site_col: str, text_col: str, ratio: float = RATIO) -> DataFrame:
     """Each site's boilerplate lines as hashes (``site``, ``line``); NULL is a site of its own."""
-    frequent, totals = _frequent(docs, site_col, text_col, ratio, least_pages)
+    frequent, totals = _frequent(docs, site_col, text_col, ratio)
     pages = _with_lines(docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text")), "site", "text", frequent)
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     is_frequent = lambda x: F.array_contains("_lines", _hash(x))
@@ -84,9 +91,9 @@ def boilerplate(docs: DataFrame, site_col: str, text_col: str, ratio: float = RA
     for k, name in enumerate(names):
         groups = groups.groupBy("site", "line", name).agg(F.min(F.struct(F.xxhash64(*names[k:]), *names[k + 1 :])).alias("one"))
         groups = groups.select("site", "line", *[f"one.{n}" for n in names[k + 1 :]])
-    counts = groups.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
+    counts = groups.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.join(totals, F.col("site").eqNullSafe(F.col("of")))
-    return counts.where(F.col("n") > ratio * F.col("total")).select("site", "line")
+    return counts.where(_exceeds(ratio)).select("site", "line")
 
 
 def without_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = RATIO) -> DataFrame:
