@@ -5,13 +5,14 @@ Other identifiers, such as customer or insurance numbers, do not, but they stand
 contexts.  The formatted entities serve as seeds:
 
 1. each entity, and each other token with at least three digits, is an instance; the two
-   words before it are a pattern, and so is the last word alone;
+   words before it are a pattern, and so is the last word alone (at the start of a text, the
+   only one);
 2. patterns that mostly stand before ordinary words, such as "of the", are left out;
 3. Spark scores the graph of patterns and instances: trusted instances speak for a pattern,
    dates, amounts and versions against it, and unknown identifiers neither way; an instance is
    as reliable as its best pattern, seeds fully; a few rounds carry trust from the seeds to new
    instances and on to other patterns;
-4. the instances of high-confidence patterns are reported as kind ``id``.
+4. the instances of high-confidence patterns are reported as kind ``id``, dates and amounts apart.
 
 A pattern needs ``LEAST_SEEDS`` different trusted instances, so copies of one text do not make
 a pattern reliable.
@@ -35,9 +36,9 @@ LEAST_CONFIDENCE = 0.8
 #: Least share of a pattern's occurrences that an instance follows.
 LEAST_SHARE = 0.1
 BROADCAST_PATTERNS = 500_000
-#: Dates, times, versions and amounts.
+#: Dates, years, times, versions and amounts.
 ORDINARY = (
-    r"^(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|v?[0-9]{1,3}(?:[.:/][0-9]{1,3})+"
+    r"^(?:(?:1[5-9]|20)[0-9]{2}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|v?[0-9]{1,3}(?:[.:/][0-9]{1,3})+"
     r"|[$€£]?[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]+[.,][0-9]{1,2}|[$€£][0-9.,]+|[0-9.,]+[%$€£])$"
 )
 
@@ -92,7 +93,7 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 
 def _other_tokens(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    """Tokens of 5 to 40 characters with at least three digits that overlap no entity."""
+    """Tokens with at least three digits that overlap no entity."""
     spans = sorted((a, b) for _, a, b in taken)
     k = done = 0
     for m in _TAIL.finditer(text):
@@ -106,13 +107,18 @@ def _other_tokens(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tupl
         end = start + len(token)
         while k < len(spans) and spans[k][1] <= start:
             k += 1
-        if (k == len(spans) or spans[k][0] >= end) and 5 <= len(token) <= 40 and len(_DIGIT.findall(token)) >= 3:
+        if (k == len(spans) or spans[k][0] >= end) and len(_DIGIT.findall(token)) >= 3:
             yield "id", start, end
 
 
 def _context(text: str, start: int) -> str | None:
-    words = text[max(0, start - 80) : start].lower().split()[-2:]
-    return _DIGIT.sub("0", " ".join(words)) if len(words) == 2 else None
+    """The last two words before ``start``, or the only one; digits count as alike."""
+    reach = 80
+    words = text[max(0, start - reach) : start].split()
+    while len(words) < 3 and reach < start:  # the first word may be cut
+        reach *= 2
+        words = text[max(0, start - reach) : start].split()
+    return _DIGIT.sub("0", " ".join(words[-2:]).lower()) or None
 
 
 def _mentions(text: str | None) -> list[dict]:
@@ -174,7 +180,7 @@ def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), scan(text_col).alias("mentions")))
     mentions = rows.select("row", F.inline("mentions"))
     patterns = stored(reliable_patterns(mentions, docs.select(F.col(text_col).alias("text"))))
-    unknown = mentions.where("kind = 'id' and pattern is not null").select("row", "kind", "start", "end", F.explode(_patterns(F.col("pattern"))).alias("pattern"))
+    unknown = mentions.where((F.col("kind") == "id") & F.col("pattern").isNotNull() & ~F.col("instance").rlike(ORDINARY)).select("row", "kind", "start", "end", F.explode(_patterns(F.col("pattern"))).alias("pattern"))
     discovered = unknown.join(patterns, "pattern", "left_semi").select("row", "kind", "start", "end").distinct()
     found = discovered.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("discovered"))
     base = F.filter("mentions", lambda m: m["kind"] != "id")

@@ -33,7 +33,9 @@ PIECE = 6
 AROUND = 6
 LEAST_CONTEXTS = 12
 LEAST_ODDS = 5.0
+#: The ordinary dictionary: its size, and the most texts that it takes a passage from.
 COMMON_BYTES = 64_000
+COMMON_TEXTS = 200
 TOXIC_BYTES = 24_000
 WINDOW, STEP = 64, 56
 
@@ -126,6 +128,15 @@ def _typical(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
     return b"".join(reversed(chosen))[-TOXIC_BYTES:]
 
 
+def _ordinary(texts: list[bytes]) -> bytes:
+    """Passages of ordinary texts, each from another depth, so that openings and endings count no more than the rest."""
+    texts = texts[:COMMON_TEXTS]
+    size = COMMON_BYTES // max(1, len(texts))
+    # Multiples of the golden ratio spread evenly over 0 to 1, however many there are.
+    starts = (int(i * 0.618034 % 1 * max(0, len(t) - size)) for i, t in enumerate(texts))
+    return b"".join(t[at : at + size] for at, t in zip(starts, texts))
+
+
 def fit(texts: pa.Array, label: np.ndarray, weight: np.ndarray) -> ToxicityModel:
     """A model from labelled texts (1: toxic).  Two thirds of them fill the dictionaries, the rest calibrate.
 
@@ -135,8 +146,7 @@ def fit(texts: pa.Array, label: np.ndarray, weight: np.ndarray) -> ToxicityModel
     learn = np.arange(len(raw)) % 3 > 0
     toxic = [t for t, y, own in zip(raw, label, learn) if own and y == 1]
     ordinary = [t for t, y, own in zip(raw, label, learn) if own and y == 0]
-    share = COMMON_BYTES // max(1, min(len(ordinary), 200))
-    common = b"".join(t[:share] for t in ordinary[:200])
+    common = _ordinary(ordinary)
     model = ToxicityModel(common, _typical(toxic, ordinary), ())
     rest = np.flatnonzero(~learn)
     if len(set(label[rest].tolist())) < 2:

@@ -110,6 +110,17 @@ def test_many_unseen_identifiers_do_not_spoil_their_context(spark):
     assert {r.doc_id for r in rows if "id:" in r.spans} == set(range(100, 140))
 
 
+def test_identifiers_of_any_length_and_place_are_found(spark):
+    # All numbers here are made up for the test.
+    docs = [(i, f"Phone: +44 20 7946 {1000 + i} at the door") for i in range(12)]
+    docs += [(100, "Phone: 0207-946-2000"), (101, "or by phone: 999"), (102, "my phone: " + "12-" * 30 + "7"), (103, "x" * 500 + " phone: 55-1234")]
+    docs += [(200, "0207-946-2000 alone"), (201, "the phone: 2024 model"), (202, "room 999")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = personal_data.personal_data_report(table).collect()
+    found = {r.doc_id: r.spans for r in rows if "id:" in r.spans}
+    assert found == {100: "id:7:20", 101: "id:13:16", 102: "id:10:101", 103: "id:508:515"}
+
+
 def plain_counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -181,6 +192,9 @@ def test_toxic_wording_is_told_from_held_out_texts():
     model = toxicity.fit(texts[:700], label[:700], np.ones(700))
     assert ((model.score(texts[700:]) >= 0.5) == label[700:]).mean() > 0.95
     assert 0 <= model.score(pa.array([None, ""]))[0] <= 1
+    same_opening = pa.array(["the same opening " * 60 + t for t in texts.to_pylist()])
+    model = toxicity.fit(same_opening[:700], label[:700], np.ones(700))
+    assert ((model.score(same_opening[700:]) >= 0.5) == label[700:]).mean() > 0.95
     empty = toxicity.fit(texts[:0], label[:0], np.ones(0))
     assert len(empty.score(texts[:3])) == 3
 
