@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from caseflow.operators.keys import row_counts
 from caseflow.operators.parallel import run_all
 from caseflow.operators.publish import Published, current_version, make_current, new_version, publish, read_published, stage
 from caseflow.operators.quality import key_violations, length_violations, null_violations, orphans, split
+from caseflow.plans import bursts as B
 from caseflow.plans import case_report as P
 from caseflow.plans import changes as H
 from caseflow.plans import discovery as D
 from caseflow.plans import integration as I
+from caseflow.plans import linking as N
 from caseflow.plans import mart as M
 from caseflow.plans import paper as W
 from caseflow.plans import reports as R
@@ -32,6 +35,7 @@ from caseflow.plans import classifier as K
 from caseflow.plans import resolution as E
 from caseflow.plans import star as S
 from caseflow.plans import trends as T
+from caseflow.plans import versions as V
 from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
 from caseflow.sources.tables import Tables, conform, load_master, load_source, master_files, read_table, snapshot
 from caseflow.sources.tables import append_rows as append_to
@@ -604,6 +608,20 @@ def merged_crime_updates(spark: SparkSession, root: str) -> DataFrame:
     return snapshot(updates, f"{run}/updates.parquet")
 
 
+def master_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose rows differ between the given master and the updated and integrated one.
+
+    Writes the added and removed rows of each table.
+    """
+    run = new_run_dir(spark, "master_version_changes")
+    source, old = load_source(spark, root), load_master(spark, root, with_links=True)
+    deltas, _ = I.stored_deltas(spark, source, old, f"{run}/new_rows")
+    _, updated = H.crime_updates(source["src_crime_register"], old["pl_reported_crime"])
+    new = {t: I.merge_new(updated if t == "pl_reported_crime" else old[t], deltas[t]) for t in old}
+    rows = run_all({t: (lambda t=t: snapshot(V.changed_rows(old[t], new[t]), f"{run}/changes/{t}.parquet")) for t in old})
+    return reduce(DataFrame.unionByName, [V.changed_keys(t, changed) for t, changed in rows.items()])
+
+
 def recovered_crime_links(spark: SparkSession, root: str) -> DataFrame:
     """Officer and witness links that integration drops because the master knows the person under another id."""
     _, merged, _ = _integrated(spark, root, "recovered_crime_links")
@@ -622,6 +640,15 @@ def officer_caseload_peaks(spark: SparkSession, root: str) -> DataFrame:
     return T.officer_caseload_peaks(integrate_work_allocations(spark, root))
 
 
+def crime_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return B.crime_bursts(read_table(spark, root, "src_crime_register"))
+
+
+def case_linking_officers(spark: SparkSession, root: str) -> DataFrame:
+    master = load_master(spark, root, ("pl_statement", "pl_work_allocation"), with_links=True)
+    return N.case_linking_officers(master["pl_statement"], master["pl_work_allocation"])
+
+
 def region_month_trend(spark: SparkSession, root: str) -> DataFrame:
     return T.region_month_trend(S.build_star(_star_master(spark, root)).tables)
 
