@@ -67,8 +67,9 @@ def _simulated(totals: DataFrame, days: np.ndarray, crimes: np.ndarray) -> DataF
         return pd.Series([best_scores(int(t), days, crimes, BLOCK, np.random.default_rng([int(t), int(b)])) for t, b in zip(total, block)])
 
     blocks = totals.select("total", F.explode(F.sequence(F.lit(1), F.lit(BLOCKS))).alias("block"))
-    # Large numbers of crimes take longest; the blocks of each go to different tasks.
-    scores = blocks.repartition("total", "block").select("total", simulate("total", "block").alias("scores"))
+    # The rows are few but take long, so they are dealt to a stated number of tasks, which Spark does not join again.
+    tasks = 4 * totals.sparkSession.sparkContext.defaultParallelism
+    scores = blocks.repartition(tasks, "total", "block").select("total", simulate("total", "block").alias("scores"))
     every = F.sort_array(F.flatten(F.collect_list("scores")))
     return scores.groupBy("total").agg(F.filter(every, lambda _, i: i % KEPT == KEPT // 2).alias("chance"))
 
