@@ -1,8 +1,9 @@
 """Keys and references that tables obey in fact, found by searching instead of presumed.
 
 Keys: a set of columns is a key when it tells nearly all distinct rows of its table apart and no
-smaller part of it does.  One pass estimates the number of values of every column set; only the sets that
-come near the number of rows are counted exactly, smallest first.
+smaller part of it does.  Sets are tried smallest first, and those that hold a key are left out.  One pass
+for each size estimates the number of values of every set by a sketch of a few kilobytes; only the sets that
+come near the number of rows are counted exactly.
 
 References: a column refers to another when nearly all of its values occur there.  Values of all
 columns of one type are brought together once, so every pair of columns is judged from the same
@@ -24,8 +25,8 @@ from caseflow.sources.workspace import work_root
 
 #: Share of rows that a key identifies, or whose value a reference finds.
 LEAST_COVERAGE = 0.95
-#: Relative error of the estimates, and how far below the least coverage one may lie: ten times the error.
-ESTIMATE_ERROR = 0.01
+#: Logarithm of a sketch's size, for a relative error of 0.01, and how far below the least coverage an estimate may lie: ten times the error.
+SKETCH_SIZE = 14
 MARGIN = 0.1
 
 
@@ -41,16 +42,21 @@ def table_keys(table: DataFrame, least: float = LEAST_COVERAGE) -> dict[tuple[st
     """
     work_root(table.sparkSession)
     rows = table.distinct().checkpoint()
-    sets = [s for size in range(1, len(table.columns) + 1) for s in combinations(table.columns, size)]
-    values = [F.approx_count_distinct(F.when(_all_present(s), F.xxhash64(*s)), ESTIMATE_ERROR).alias(f"s{i}") for i, s in enumerate(sets)]
-    found = rows.agg(F.count(F.lit(1)).alias("rows"), *values).first()
+    total = rows.count()
     keys: dict[tuple[str, ...], float] = {}
-    for i, columns in enumerate(sets):
-        if not found["rows"] or found[f"s{i}"] < (least - MARGIN) * found["rows"] or any(set(key) <= set(columns) for key in keys):
-            continue
-        single = rows.where(_all_present(columns)).groupBy(*columns).count().where("count = 1").count()
-        if single >= least * found["rows"]:
-            keys[columns] = single / found["rows"]
+    for size in range(1, len(table.columns) + 1 if total else 1):
+        sets = [s for s in combinations(table.columns, size) if not any(set(key) <= set(s) for key in keys)]
+        if not sets:
+            break
+        values = [F.hll_sketch_estimate(F.hll_sketch_agg(F.when(_all_present(s), F.xxhash64(*s)), SKETCH_SIZE)) for s in sets]
+        whole = [F.count_if(_all_present(s)) for s in sets]
+        found = rows.agg(F.array(*values).alias("values"), F.array(*whole).alias("whole")).first()
+        for columns, estimate, present in zip(sets, found["values"], found["whole"]):
+            if present < least * total or estimate < (least - MARGIN) * total:
+                continue
+            single = rows.where(_all_present(columns)).groupBy(*columns).count().where("count = 1").count()
+            if single >= least * total:
+                keys[columns] = single / total
     return keys
 
 
@@ -63,11 +69,12 @@ def column_references(tables: Tables, least: float = LEAST_COVERAGE) -> DataFram
     columns = [(name, field.name, field.dataType) for name, table in tables.items() for field in table.schema.fields]
     pairs = []
     for kind in {str(c[2]): c[2] for c in columns}.values():
-        held = [
-            tables[name].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("column"), "*")
-            for i, (name, column, own) in enumerate(columns) if own == kind
-        ]
-        values = reduce(DataFrame.union, held).groupBy("value").agg(F.collect_list(F.struct("column", "rows")).alias("held"))
+        held = []
+        for name, table in tables.items():
+            own = [F.struct(F.lit(i).alias("column"), F.col(column).alias("value")) for i, (t, column, of) in enumerate(columns) if t == name and of == kind]
+            held += [table.select(F.inline(F.array(*own)))] if own else []
+        rows = reduce(DataFrame.union, held).where("value is not null").groupBy("value", "column").agg(F.count(F.lit(1)).alias("rows"))
+        values = rows.groupBy("value").agg(F.collect_list(F.struct("column", "rows")).alias("held"))
         holders = values.select(F.array_sort("held.column").alias("holders"), F.inline("held"))
         pairs.append(holders.groupBy("holders", "column").agg(F.sum("rows").alias("rows")))
     counted = reduce(DataFrame.union, pairs)

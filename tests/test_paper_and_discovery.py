@@ -92,3 +92,10 @@ def test_keys_and_references_of_small_tables(spark):
         ("reference", "orders", "week", "places", "place_id"): 1.0, ("reference", "places", "place_id", "orders", "id"): 1.0,
         ("reference", "places", "place_id", "orders", "place"): 1.0,
     }
+
+
+def test_keys_of_a_wide_table(spark):
+    # Twelve columns have 4095 sets, of which only the single columns need a look here.
+    columns = [f"c{i}" for i in range(12)]
+    table = spark.range(200).selectExpr(*[f"id * {i + 1} AS {c}" for i, c in enumerate(columns)])
+    assert discovery.table_keys(table) == {(c,): 1.0 for c in columns}
