@@ -3,7 +3,9 @@
 A period's score says how much better its crimes are explained by a rate of its own than by the location's
 share of all crimes in those days.  The best score of many periods is high by chance alone, so it is compared with
 the best scores of simulated locations that have as many crimes, spread over the days as all crimes are.
-Locations with equally many crimes share their simulations.
+Locations with equally many crimes share their simulations.  Above some fifty crimes one more changes little, so
+only numbers in steps of a tenth are simulated and the scores of those between follow from their neighbours.
+The work of simulating therefore stays the same however many locations there are.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ LONGEST = 28
 BLOCKS, BLOCK = 10, 500
 #: Every tenth simulated score is kept: 500 of them tell a probability to 0.002.
 KEPT = 10
+#: Numbers of crimes that are simulated: all small ones, then each a tenth more than the last.
+SIMULATED = [*range(1, 50), 50]
+while SIMULATED[-1] < 10**12:
+    SIMULATED.append(SIMULATED[-1] * 11 // 10)
 
 
 def _score(c: Column, e: Column, total: Column) -> Column:
@@ -59,8 +65,25 @@ def best_scores(total: int, days: np.ndarray, crimes: np.ndarray, n: int, rng: n
     return best
 
 
-def _simulated(totals: DataFrame, days: np.ndarray, crimes: np.ndarray) -> DataFrame:
+def simulated_neighbours(totals: DataFrame) -> DataFrame:
+    """Each ``total`` with the nearest simulated numbers of crimes, ``low`` and ``high``, and how far it lies between them."""
+    steps = F.array(*map(F.lit, SIMULATED))
+    near = totals.select(
+        "total", F.array_max(F.filter(steps, lambda n: n <= F.col("total"))).cast("long").alias("low"),
+        F.array_min(F.filter(steps, lambda n: n >= F.col("total"))).cast("long").alias("high"))
+    return near.withColumn("way", F.when(F.col("low") < F.col("high"), F.log(F.col("total") / F.col("low")) / F.log(F.col("high") / F.col("low"))).otherwise(0.0))
+
+
+def simulated_chance(totals: DataFrame, days: np.ndarray, crimes: np.ndarray) -> DataFrame:
     """Sorted ``chance`` scores for each number of crimes in ``totals`` (column ``total``)."""
+    near = simulated_neighbours(totals).checkpoint()
+    scores = _simulated(near.select(F.explode(F.array("low", "high")).alias("total")).distinct(), days, crimes).checkpoint()
+    both = near.join(scores.toDF("low", "below"), "low").join(scores.toDF("high", "above"), "high")
+    return both.select("total", F.zip_with("below", "above", lambda a, b: a + F.col("way") * (b - a)).alias("chance"))
+
+
+def _simulated(totals: DataFrame, days: np.ndarray, crimes: np.ndarray) -> DataFrame:
+    """Sorted ``chance`` scores of as many simulated locations for each ``total``."""
 
     @F.pandas_udf("array<double>")
     def simulate(total: pd.Series, block: pd.Series) -> pd.Series:
@@ -103,7 +126,7 @@ def crime_bursts(src_crime_register: DataFrame) -> DataFrame:
     first = F.min(F.struct((-F.col("score")).alias("less"), "day", "last", "crimes", "expected")).alias("best")
     found = scored.where("score > 0").groupBy("location_id", "total").agg(first).checkpoint()
 
-    chance = _simulated(found.select("total").distinct(), calendar["day"].to_numpy(np.int64), calendar["n"].to_numpy(np.int64))
+    chance = simulated_chance(found.select("total").distinct(), calendar["day"].to_numpy(np.int64), calendar["n"].to_numpy(np.int64))
     # Equal scores may differ in their last digits.
     least = -F.col("best.less") * (1 - 1e-9) - 1e-9
     return found.join(chance.checkpoint(), "total").select(

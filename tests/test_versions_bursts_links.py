@@ -93,3 +93,20 @@ def test_simulations_by_crime_and_by_day_agree():
     # A single crime scores by how rare crimes are on its day.
     single = bursts.best_scores(1, days, crimes, 4000, rng)
     assert abs((single >= math.log(crimes.sum() / 5) - 1e-9).mean() - crimes[crimes <= 5].sum() / crimes.sum()) < 0.02
+
+
+def test_scores_between_simulated_numbers_follow_their_neighbours(spark):
+    bursts.work_root(spark)
+    totals = spark.range(1, 20_001).toDF("total")
+    near = bursts.simulated_neighbours(totals)
+    assert near.where("total < low or total > high or way < 0 or way > 1 or total <= 50 and low < high").count() == 0
+    assert near.select("low").union(near.select("high")).distinct().count() < 120
+
+    rng = np.random.default_rng(5)
+    days, crimes = np.arange(1500), rng.integers(60, 140, 1500)
+    found = {r.total: np.array(r.chance) for r in bursts.simulated_chance(totals.where("total in (20, 52, 171, 800)"), days, crimes).collect()}
+    for total, chance in found.items():
+        drawn = bursts.best_scores(total, days, crimes, 5000, rng)
+        for least in np.quantile(drawn, [0.2, 0.5, 0.9, 0.99]):
+            want = np.mean(drawn >= least)
+            assert abs(np.mean(chance >= least) - want) < 0.01 + 0.1 * want + 0.01  # the last part is the error of drawing
