@@ -62,14 +62,14 @@ def null_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Non-NULL foreign key values with no parent row, with the child rows holding them."""
-    parents = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return (
-        child.where(F.col(fk).isNotNull())
-        .join(parents, F.col(fk) == parents["_pk"], "left_anti")
-        .groupBy(F.col(fk).alias("value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    """Non-NULL foreign key values with no parent row, with the child rows holding them.
+
+    Both tables are grouped by value together instead of joined, so a value held by many rows costs no more than a rare one.
+    """
+    held = child.select(F.col(fk).alias("value"), F.lit(True).alias("_child"))
+    both = held.union(parent.select(pk, F.lit(False))).where(F.col("value").isNotNull())
+    counted = both.groupBy("value").agg(F.count(F.lit(1)).alias("row_count"), F.every("_child").alias("_orphan"))
+    return counted.where("_orphan").drop("_orphan")
 
 
 def length_violations(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:

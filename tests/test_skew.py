@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 
+from caseflow.operators.quality import orphans
 from caseflow.plans import integration as I
 from caseflow.sources.schemas import SCHEMAS
 from caseflow.sources.tables import conform
@@ -76,3 +77,15 @@ def test_hot_location_is_split_and_exact(spark):
     final_plan = buf.getvalue()
     assert "isFinalPlan=true" in final_plan
     assert "skew=true" in final_plan
+
+
+def test_a_hot_value_is_counted_before_the_orphan_check_deals_it_out(spark):
+    # Made-up statements: half of them name witness 1, and witness 7 is unknown.
+    statements = spark.range(9000).selectExpr("CASE WHEN id % 2 = 0 THEN 1L WHEN id % 3 = 0 THEN 7L WHEN id % 5 > 0 THEN 2L END AS d_witness_id")
+    witnesses = spark.createDataFrame([(1,), (2,), (2,), (None,), (9,)], "witness_id long")
+    found = orphans(statements, "d_witness_id", witnesses, "witness_id")
+    assert [tuple(r) for r in found.collect()] == [(7, 1500)]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        found.explain()
+    assert "partial_count" in buf.getvalue() and "Join" not in buf.getvalue()
