@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 
+from caseflow.operators.matching import with_parent
 from caseflow.operators.quality import orphans
 from caseflow.plans import integration as I
 from caseflow.sources.schemas import SCHEMAS
@@ -89,3 +90,14 @@ def test_a_hot_value_is_counted_before_the_orphan_check_deals_it_out(spark):
     with contextlib.redirect_stdout(buf):
         found.explain()
     assert "partial_count" in buf.getvalue() and "Join" not in buf.getvalue()
+
+
+def test_rows_of_a_hot_parent_are_not_sorted(spark):
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 1L ELSE id END AS key")
+    parents = spark.createDataFrame([(1,), (1,), (5,), (None,)], "parent long")
+    found = with_parent(rows, "key", parents, "parent", hot_keys=True)
+    assert found.count() == 1502
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        found.explain()
+    assert "ShuffledHashJoin" in buf.getvalue() and "Sort " not in buf.getvalue()
