@@ -4,6 +4,8 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from caseflow.operators.matching import with_parent
 from caseflow.operators.quality import orphans
 from caseflow.plans import integration as I
@@ -101,3 +103,16 @@ def test_rows_of_a_hot_parent_are_not_sorted(spark):
     with contextlib.redirect_stdout(buf):
         found.explain()
     assert "ShuffledHashJoin" in buf.getvalue() and "Sort " not in buf.getvalue()
+
+
+def test_statements_of_a_frequent_witness_are_spread_over_all_tasks(spark):
+    # Made-up register: one reporter, known as witness 507, reports nearly every crime.
+    register = spark.range(4000).selectExpr("id AS crime_id", "CASE WHEN id % 50 = 0 THEN id ELSE 7L END AS reporter_id")
+    crimes = spark.range(1000, 5000).toDF("reported_crime_id")
+    witnesses = spark.range(500, 4500).toDF("witness_id")
+    stored = spark.createDataFrame([], SCHEMAS["pl_statement"])
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_conf(spark, **conf):
+        made = I.integrate_statements(register, crimes, witnesses, stored)
+        rows = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 4000 and max(rows) < 1000
