@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from caseflow.operators.matching import with_parent
 from caseflow.operators.quality import orphans
 from caseflow.plans import integration as I
-from caseflow.sources.schemas import SCHEMAS
+from caseflow.plans.reports import master_orphan_keys
+from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
 from caseflow.sources.tables import conform
 
 
@@ -116,3 +117,18 @@ def test_statements_of_a_frequent_witness_are_spread_over_all_tasks(spark):
         made = I.integrate_statements(register, crimes, witnesses, stored)
         rows = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows) == 4000 and max(rows) < 1000
+
+
+def test_each_reference_is_checked_in_a_job_of_its_own(spark):
+    # A made-up master: statement 3 names witness 8, whom nobody knows, and crime 2 has no station 6.
+    tables = {
+        "pl_witness": [(1, None, None, None), (2, None, None, None)], "pl_statement": [(2, 1, None, None), (2, 8, None, None), (2, 8, None, None)],
+        "pl_reported_crime": [(2, None, None, None, None, 6)],
+    }
+    master = {t: spark.createDataFrame(tables.get(t, []), SCHEMAS[t]) for t in MASTER_TABLES}
+    found = master_orphan_keys(master)
+    assert {tuple(r) for r in found.collect()} == {("pl_statement", "d_witness_id", 8, 2), ("pl_reported_crime", "fk2_station_id", 6, 1)}
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        found.explain()
+    assert "Aggregate" not in buf.getvalue()
