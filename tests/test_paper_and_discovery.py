@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from caseflow.operators.similar_text import similar_texts
+from caseflow.operators.similar_text import SMALL_GROUP, similar_texts
 from caseflow.plans import discovery, paper
 from caseflow.sources.schemas import SCHEMAS
 
@@ -25,7 +25,18 @@ def test_similar_texts_equal_all_comparisons(spark):
     found = {(r.probe, r.target): r.edits for r in similar_texts(table.select("text"), table.select("text")).collect()}
     assert found == {(a, b): distance(a, b) for a in texts for b in texts if distance(a, b) <= 2}
     within = similar_texts(table, table, 1, ["side"]).select("probe", "target").collect()
-    assert {tuple(r) for r in within} == {(a, b) for a in texts for b in texts if distance(a, b) <= 1 and (a[:1] > "a") == (b[:1] > "a")}
+    sides = {(t[:1] > "a", t) for t in texts} | {(True, texts[5])}
+    assert {tuple(r) for r in within} == {(a, b) for side, a in sides for other, b in sides if distance(a, b) <= 1 and side == other}
+
+
+def test_similar_texts_within_small_and_large_groups(spark):
+    rng = random.Random(5)
+    rows = {(min(rng.randrange(12), 8) or None, "".join(rng.choices("abc", k=rng.randrange(3, 8)))) for _ in range(200)}
+    table = spark.createDataFrame(sorted(rows, key=str), "place int, text string")
+    sizes = [r["count"] for r in table.groupBy("place").count().collect()]
+    assert min(sizes) <= SMALL_GROUP < max(sizes)
+    found = [tuple(r) for r in similar_texts(table, table, 2, ["place"]).collect()]
+    assert sorted(found) == sorted((p, a, b, distance(a, b)) for p, a in rows for q, b in rows if p and p == q and distance(a, b) <= 2)
 
 
 def slip(rng, text):
