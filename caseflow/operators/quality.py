@@ -95,7 +95,7 @@ def constraint_counts(
 
     ``mandatory`` columns hold no NULL, texts are at most as long as ``limits`` says, and
     each column of ``references`` is NULL or a key of its (parent table, key).  The
-    table is read once for its key, once for NULLs and lengths and once for all references.
+    table is read once for its key, once for NULLs and lengths and once for each reference.
     """
     shared = key_violations(df, [key]).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias(f"primary_key:{key}"))
     passes = [shared]
@@ -103,13 +103,8 @@ def constraint_counts(
     counts += [F.count_if(F.length(c) > n).alias(f"max_length:{c}") for c, n in (limits or {}).items()]
     if counts:
         passes.append(df.agg(*counts))
-    if references:
-        joined, missing = df.select(*references), []
-        for i, (c, (parent, pk)) in enumerate(references.items()):
-            parents = parent.select(F.col(pk).alias(f"_p{i}")).where(F.col(f"_p{i}").isNotNull()).distinct()
-            joined = joined.join(parents, F.col(c) == F.col(f"_p{i}"), "left")
-            missing.append(F.count_if(F.col(c).isNotNull() & F.col(f"_p{i}").isNull()).alias(f"foreign_key:{c}"))
-        passes.append(joined.agg(*missing))
+    for c, (parent, pk) in (references or {}).items():
+        passes.append(orphans(df, c, parent, pk).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias(f"foreign_key:{c}")))
     out = None
     for counted in passes:
         rows = F.explode(F.array(*[

@@ -7,7 +7,7 @@ import io
 from pyspark.sql import functions as F
 
 from caseflow.operators.matching import with_parent
-from caseflow.operators.quality import orphans
+from caseflow.operators.quality import constraint_counts, orphans
 from caseflow.plans import integration as I
 from caseflow.plans.reports import master_orphan_keys
 from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
@@ -132,3 +132,15 @@ def test_each_reference_is_checked_in_a_job_of_its_own(spark):
     with contextlib.redirect_stdout(buf):
         found.explain()
     assert "Aggregate" not in buf.getvalue()
+
+
+def test_references_to_a_frequent_station_are_counted_without_a_join(spark):
+    # Made-up facts: half of them are at station 1, and station 7 is unknown.
+    facts = spark.range(9000).selectExpr("id AS crime_id", "CASE WHEN id % 2 = 0 THEN 1L WHEN id % 3 = 0 THEN 7L WHEN id % 5 > 0 THEN 2L END AS station_key")
+    stations = spark.createDataFrame([(1,), (2,), (2,), (None,)], "station_key long")
+    found = constraint_counts(facts, "crime_id", references={"station_key": (stations, "station_key")})
+    assert {tuple(r) for r in found.collect()} == {("crime_id", "primary_key", 0), ("station_key", "foreign_key", 1500)}
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        found.explain()
+    assert "Join" not in buf.getvalue()
