@@ -13,7 +13,7 @@ from caseflow.config import DEFAULT_INTEGRATION, IntegrationConfig
 from caseflow.functions.codes import keep_if, offset_key, recode
 from caseflow.functions.text import match_key
 from caseflow.operators.keys import assign_keys
-from caseflow.operators.matching import lookup_table, new_rows, with_parent
+from caseflow.operators.matching import lookup_table, new_rows, stored_lookup, with_parent
 from caseflow.plans.integration import officer_rows, witness_rows
 from caseflow.sources.tables import Tables
 
@@ -138,7 +138,10 @@ def recovered_crime_links(source: Tables, master: Tables, merged: Tables, cfg: I
         known = people.groupBy(F.col(key).alias("_person")).agg(F.min("_value").alias("master_id"))
         skipped = new_rows(known, present, [("_person", key)])
         pairs = register.select("reported_crime_id", F.col(column).alias("source_id")).where(F.col("source_id").isNotNull()).distinct()
-        part = pairs.join(skipped, offset_key("source_id", offset) == F.col("_person"))
+        # One person can report a large share of the crimes, so the few people needed go to the crimes.
+        used = register.select(offset_key(column, offset).alias("_used")).distinct()
+        needed = stored_lookup(with_parent(skipped, "_person", used, "_used"))
+        part = pairs.join(needed, offset_key("source_id", offset) == F.col("_person"))
         part = part.select(F.lit(role).alias("role"), "reported_crime_id", "source_id", "master_id")
         links = part if links is None else links.unionByName(part)
     return with_parent(links, "reported_crime_id", merged["pl_reported_crime"], "reported_crime_id")

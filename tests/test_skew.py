@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.matching import with_parent
 from caseflow.operators.quality import constraint_counts, orphans
+from caseflow.plans import changes
 from caseflow.plans import integration as I
 from caseflow.plans.reports import master_orphan_keys
 from caseflow.sources.schemas import MASTER_TABLES, SCHEMAS
@@ -134,6 +135,9 @@ def test_each_reference_is_checked_in_a_job_of_its_own(spark):
     assert "Aggregate" not in buf.getvalue()
 
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
+
 def test_references_to_a_frequent_station_are_counted_without_a_join(spark):
     # Made-up facts: half of them are at station 1, and station 7 is unknown.
     facts = spark.range(9000).selectExpr("id AS crime_id", "CASE WHEN id % 2 = 0 THEN 1L WHEN id % 3 = 0 THEN 7L WHEN id % 5 > 0 THEN 2L END AS station_key")
@@ -144,3 +148,22 @@ def test_references_to_a_frequent_station_are_counted_without_a_join(spark):
     with contextlib.redirect_stdout(buf):
         found.explain()
     assert "Join" not in buf.getvalue()
+
+
+def test_crimes_of_a_frequent_reporter_are_not_gathered_to_recover_links(spark):
+    # Made-up register: reporter 5, whom the master knows as witness 21, reports every crime.
+    register = spark.range(3000).selectExpr("id AS crime_id", "IF(id < 0, id, 5L) AS reporter_id", "CAST(NULL AS bigint) AS police_id")
+    witnesses = spark.createDataFrame([(21, "Jo", "Road 1", 800)], SCHEMAS["pl_witness"])
+    source = {
+        "src_crime_register": register, "src_officer": spark.createDataFrame([], SCHEMAS["src_officer"]),
+        "src_crime_reporter": spark.createDataFrame([(5, "jo", "Road 1")], SCHEMAS["src_crime_reporter"]),
+    }
+    master = {"pl_witness": witnesses, "pl_police_employee": spark.createDataFrame([], SCHEMAS["pl_police_employee"])}
+    merged = {**master, "pl_reported_crime": spark.range(1000, 4000).toDF("reported_crime_id")}
+    with session_conf(spark, **NO_BROADCAST):
+        links = changes.recovered_crime_links(source, master, merged)
+        assert links.where("role = 'witness' and master_id = 21").count() == 3000
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            links.explain()
+    assert "BroadcastHashJoin [(source_id" in buf.getvalue() and "SortMergeJoin [(source_id" not in buf.getvalue()
