@@ -56,9 +56,13 @@ REPORT_GROUP = ("year", "region", "status_name")
 
 
 def _grouped_facts(star: Tables) -> DataFrame:
-    """Each fact's crime id with its group in the case report."""
-    fact = star["fact_crime"].join(star["dim_time"], "time_key").join(star["dim_station"], "station_key")
-    return fact.join(star["dim_status"], "status_key").select("crime_id", F.struct(*REPORT_GROUP).alias("group"))
+    """Each fact's crime id with its group in the case report.
+
+    Stations and statuses go to the facts, of which a few of them have a large share.
+    """
+    stations, statuses = star["dim_station"].select("station_key", "region"), star["dim_status"]
+    fact = star["fact_crime"].join(star["dim_time"], "time_key").join(stored_lookup(stations), "station_key")
+    return fact.join(stored_lookup(statuses), "status_key").select("crime_id", F.struct(*REPORT_GROUP).alias("group"))
 
 
 def case_report_changes(before: Tables, after: Tables) -> DataFrame:

@@ -167,3 +167,20 @@ def test_crimes_of_a_frequent_reporter_are_not_gathered_to_recover_links(spark):
         with contextlib.redirect_stdout(buf):
             links.explain()
     assert "BroadcastHashJoin [(source_id" in buf.getvalue() and "SortMergeJoin [(source_id" not in buf.getvalue()
+
+
+def test_facts_of_one_status_are_not_gathered_to_compare_reports(spark):
+    # Made-up facts: all are open cases at station 1.
+    star = {
+        "fact_crime": spark.range(3000).selectExpr("id AS crime_id", "IF(id < 0, id, 1L) AS station_key", "id AS time_key", "IF(id < 0, id, 1L) AS status_key"),
+        "dim_time": spark.range(3000).selectExpr("id AS time_key", "2020L AS year"),
+        "dim_station": spark.createDataFrame([(1, "A")], "station_key long, region string"),
+        "dim_status": spark.createDataFrame([(1, "OPEN")], "status_key long, status_name string"),
+    }
+    with session_conf(spark, **NO_BROADCAST):
+        found = changes.case_report_changes(star, star)
+        assert [tuple(r) for r in found.collect()] == [(2020, "A", "OPEN", 3000, 3000, 0, 0, 0)]
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            found.explain()
+    assert "SortMergeJoin [status_key" not in buf.getvalue() and "SortMergeJoin [station_key" not in buf.getvalue()
