@@ -588,10 +588,14 @@ def officer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crime_trace(spark: SparkSession, root: str) -> DataFrame:
-    """Each source crime with the stages it reached on its way into the star."""
-    _, merged, _ = _integrated(spark, root, "crime_trace")
+    """Each source crime with the stages it reached on its way into the star.
+
+    The star's crimes are stored first, so that no task holds their joins and the counts of all stages at once.
+    """
+    out, merged, _ = _integrated(spark, root, "crime_trace")
     register = read_table(spark, root, "src_crime_register")
-    return H.crime_trace(register, load_master(spark, root), merged, S.build_star(merged).tables["fact_crime"])
+    fact = snapshot(S.build_star(merged).tables["fact_crime"].select("crime_id"), f"{out}/star_crimes.parquet")
+    return H.crime_trace(register, load_master(spark, root), merged, fact)
 
 
 def case_report_changes(spark: SparkSession, root: str) -> DataFrame:

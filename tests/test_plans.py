@@ -41,3 +41,8 @@ def test_crime_step_prunes_and_pushes_down(spark, data_dir):
     ][0]
     assert "IsNotNull(location_id)" in register_scan
     assert "reporter_id" not in register_scan and "police_id" not in register_scan
+
+
+def test_crime_trace_counts_stages_apart_from_the_joins_of_the_star(spark, data_dir):
+    plan = plan_text(queries.crime_trace(spark, os.path.join(data_dir, "sf0.001")))
+    assert "HashAggregate" in plan and "Join" not in plan
